@@ -66,8 +66,9 @@ def offset_to_timestamp(elements: DataFrame, loads: DataFrame) -> DataFrame:
                     .alias("time")))
 
 
-def first_broken_rule(base_time: Column = F.col("base_time")) -> Column:
+def first_broken_rule(base_time: Column | None = None) -> Column:
     """Name of the first rule an element breaks, or null if it is valid."""
+    base_time = F.col("base_time") if base_time is None else base_time
     begin, ident = F.col("_begin"), F.col("_id")
     measures_ok = F.lit(True)
     for m in MEASURES:
