@@ -152,6 +152,17 @@ def ingest_detector_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_readings(spark, table)
 
 
+def append_readings(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Append ``batch`` to the readings table as one all-or-nothing write; report rows added.
+
+    Repeated rows are kept and nothing is deduplicated, so appending a batch
+    twice adds it twice.  A null time or detector id, or an id over 50
+    characters, fails the whole write.
+    """
+    n = readings_table.write_readings(batch, table, mode="append")
+    return spark.createDataFrame([(n,)], "rows_written bigint")
+
+
 def readings_table_schema() -> str:
     return ("time timestamp, detector_id string, nVehContrib int, flow double, occupancy double, "
             "speed double, length double, nVehEntered int")

@@ -50,23 +50,32 @@ def _applied(spark: SparkSession, ledger: str) -> set[int]:
 
 def refresh_rollup_per_load(spark: SparkSession, elements: DataFrame, loads: DataFrame,
                             state_dir: str) -> DataFrame:
-    """Apply every not-yet-applied accepted load in arrival order; return the current rollup."""
+    """Apply every accepted load not yet applied, in arrival order; return the current rollup.
+
+    Loads waiting together are applied in one job: their partials are grouped
+    by (load, bucket, detector) and each load's folder is written at once.
+    Since partials add up, the stored state equals applying them one by one.
+    The ledger records each applied load with its arrival position, so the
+    last load applied is the one with the greatest position.
+    """
     partials_path, ledger = f"{state_dir}/partials", f"{state_dir}/ledger"
     verdicts = ingest.load_verdicts(elements, loads)
     order = (verdicts.where(F.col("accepted")).join(loads.select("load_id", "received_at"), "load_id")
              .orderBy("received_at", "load_id").select("load_id").collect())
     done = _applied(spark, ledger)
-    for r in order:
-        load_id = r["load_id"]
-        if load_id in done:
-            continue
-        one = elements.where(F.col("load_id") == F.lit(load_id))
-        rows = ingest.to_readings(one, loads)
-        (bucket_partials(rows).withColumn("load_id", F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    todo = [(pos, r["load_id"]) for pos, r in enumerate(order) if r["load_id"] not in done]
+    if todo:
+        pend = spark.createDataFrame(todo, "position int, load_id bigint")
+        rows = ingest.to_readings(elements.join(pend.select("load_id"), "load_id", "left_semi"),
+                                  loads, keep_load_id=True)
+        parts = (assign_bucket(rows, "5 minutes").groupBy("load_id", "bucket", "detector_id")
+                 .agg(F.count(F.lit(1)).alias("readings"), F.count("flow").alias("flow_n"),
+                      F.sum(F.col("flow").cast(SUM_DECIMAL)).alias("flow_sum"),
+                      F.max("flow").alias("max_flow"),
+                      F.sum(F.col("nVehEntered").cast("long")).alias("total_vehicles")))
+        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(partials_path))
-        spark.createDataFrame([(load_id,)], "load_id bigint").write.mode("append").parquet(ledger)
-        done.add(load_id)
+        pend.write.mode("append").parquet(ledger)
     return current_rollup(spark, state_dir)
 
 
