@@ -94,7 +94,7 @@ def _purge_loads(spark: SparkSession, table: str, state_dir: str, load_ids: list
     keep = stored.where(F.col(CHUNK_COLUMN).isin(days)).join(bad, "load_id", "left_anti")
     staging = f"{state_dir}/purge-staging"
     keep.write.mode("overwrite").partitionBy(CHUNK_COLUMN).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(stored.schema).parquet(staging)
     present = {r[CHUNK_COLUMN] for r in staged.select(CHUNK_COLUMN).distinct().collect()}
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(CHUNK_COLUMN).parquet(table))
