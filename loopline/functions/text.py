@@ -17,13 +17,13 @@ INT_PATTERN = rf"^{_BLANK}[+-]?[0-9]+{_BLANK}$"
 DECIMAL_PATTERN = rf"^{_BLANK}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_BLANK}$"
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, rf"^{_BLANK}|{_BLANK}$", "")
+# Spark's casts from text to numbers drop surrounding blanks themselves, so
+# once a pattern has accepted the text it is cast as it is.
 
 
 def int_text_ok(c: Column) -> Column:
     """True when text is a valid integer (and fits in INT); null text gives null."""
-    return c.rlike(INT_PATTERN) & _strip(c).try_cast("int").isNotNull()
+    return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
 
 
 def decimal_text_ok(c: Column) -> Column:
@@ -33,12 +33,12 @@ def decimal_text_ok(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """INT value of valid integer text, else null."""
-    return F.when(c.rlike(INT_PATTERN), _strip(c).try_cast("int"))
+    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
 def parse_double(c: Column) -> Column:
     """DOUBLE value of valid decimal text, else null."""
-    return F.when(c.rlike(DECIMAL_PATTERN), _strip(c).try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def parse_offset_micros(c: Column) -> Column:
@@ -47,5 +47,5 @@ def parse_offset_micros(c: Column) -> Column:
     The text is read as a DECIMAL, never a double, so '1.001' is exactly
     1,001,000 microseconds.
     """
-    dec = F.when(c.rlike(DECIMAL_PATTERN), _strip(c).try_cast("decimal(38,12)"))
+    dec = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,12)"))
     return F.round(dec * F.lit(1_000_000), 0).try_cast("long")

@@ -43,8 +43,7 @@ def typed_measure(m: str) -> Column:
 
 def typed_defaults(elements: DataFrame) -> DataFrame:
     """Typed measures per element, with the names of attributes whose text is not a number."""
-    bad = F.filter(F.array(*[F.when(~measure_ok(m), F.lit(m)) for m in MEASURES]),
-                   lambda x: x.isNotNull())
+    bad = F.array_compact(F.array(*[F.when(~measure_ok(m), F.lit(m)) for m in MEASURES]))
     return elements.select("element_id", *[typed_measure(m) for m in MEASURES],
                            bad.alias("bad_attributes"))
 

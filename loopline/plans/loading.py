@@ -38,53 +38,73 @@ def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tab
                  state_dir: str, on_step: Callable[[str], None] | None = None) -> DataFrame:
     """Land every accepted load not yet committed; return (load_id, rows_written) for this run.
 
-    ``state_dir`` holds the ledger and the quarantine.  ``on_step`` is called
+    ``state_dir`` holds the ledger and the quarantine.  The ledger has one row
+    per load and state: 'started' is written just before a load's rows are
+    appended, 'committed' once they are in.  Only loads started but never
+    committed need a look at the table on the next run.  ``on_step`` is called
     with a step name between the phases ('verdicts', 'recovered', 'written',
     'recorded') and may raise to simulate a stop.
     """
     step = on_step or (lambda name: None)
     ledger, quarantine = f"{state_dir}/ledger", f"{state_dir}/quarantine"
+    elements = elements.persist()
+    try:
+        return _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step)
+    finally:
+        elements.unpersist()
+
+
+def _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step) -> DataFrame:
     verdicts = ingest.load_verdicts(elements, loads)
     sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("elements"))
     verdict_rows = verdicts.join(sizes, "load_id").collect()
     expected = {r["load_id"]: r["elements"] for r in verdict_rows if r["accepted"]}
-    (ingest.rejected_loads(verdicts).write.mode("overwrite").parquet(quarantine))
+    if any(not r["accepted"] for r in verdict_rows):
+        (ingest.rejected_loads(verdicts).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine))
     step("verdicts")
 
+    started: set[int] = set()
     committed: set[int] = set()
     if path_exists(spark, ledger):
-        committed = {r["load_id"] for r in spark.read.parquet(ledger).select("load_id").collect()}
+        for r in spark.read.parquet(ledger).where(F.col("load_id").isin(list(expected))
+                                                   if expected else F.lit(False)).collect():
+            (committed if r["state"] == "committed" else started).add(r["load_id"])
     pending = sorted(set(expected) - committed)
     recorded: list[tuple[int, int]] = []
-    if pending and path_exists(spark, table):
-        pend = spark.createDataFrame([(i,) for i in pending], "load_id bigint")
-        stored = spark.read.parquet(table)
-        present = (stored.join(pend, "load_id", "left_semi").groupBy("load_id")
+    suspects = sorted(set(pending) & started)
+    if suspects and path_exists(spark, table):
+        sus = spark.createDataFrame([(i,) for i in suspects], "load_id bigint")
+        present = (spark.read.parquet(table).join(sus, "load_id", "left_semi").groupBy("load_id")
                    .agg(F.count(F.lit(1)).alias("n")).collect())
         complete = [(r["load_id"], r["n"]) for r in present if r["n"] == expected[r["load_id"]]]
         partial = [r["load_id"] for r in present if r["n"] != expected[r["load_id"]]]
         if partial:
             _purge_loads(spark, table, state_dir, partial)
         if complete:
-            spark.createDataFrame(complete, "load_id bigint, rows bigint") \
-                .write.mode("append").parquet(ledger)
+            _mark(spark, ledger, [c[0] for c in complete], "committed", [c[1] for c in complete])
             recorded.extend(complete)
         pending = sorted(set(pending) - {c[0] for c in complete})
     step("recovered")
 
     if pending:
+        _mark(spark, ledger, pending, "started", [expected[i] for i in pending])
         pend = spark.createDataFrame([(i,) for i in pending], "load_id bigint")
         todo = elements.join(pend, "load_id", "left_semi")
         rows = ingest.to_readings(todo, loads, keep_load_id=True)
         readings_table.write_readings(rows, table, extra_columns=["load_id"])
         step("written")
-        new = [(i, expected[i]) for i in pending]
-        spark.createDataFrame(new, "load_id bigint, rows bigint").write.mode("append").parquet(ledger)
-        recorded.extend(new)
+        _mark(spark, ledger, pending, "committed", [expected[i] for i in pending])
+        recorded.extend((i, expected[i]) for i in pending)
         step("recorded")
     return spark.createDataFrame(recorded, "load_id bigint, rows_written bigint")
 
 
+def _mark(spark: SparkSession, ledger: str, load_ids: list[int], state: str, rows: list[int]) -> None:
+    spark.createDataFrame([(i, state, n) for i, n in zip(load_ids, rows)],
+                          "load_id bigint, state string, rows bigint").write.mode("append").parquet(ledger)
+
+
 def _purge_loads(spark: SparkSession, table: str, state_dir: str, load_ids: list[int]) -> None:
     """Rewrite the days holding rows of ``load_ids`` without those rows."""
     bad = spark.createDataFrame([(i,) for i in load_ids], "load_id bigint")
@@ -110,7 +130,8 @@ def stored_readings(spark: SparkSession, table: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, table: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """Rows written per load (from the ledger) and stored rows per detector."""
-    return (spark.read.parquet(f"{state_dir}/ledger"),
+    ledger = spark.read.parquet(f"{state_dir}/ledger").where(F.col("state") == "committed")
+    return (ledger.select("load_id", F.col("rows").alias("rows_written")),
             count_by_series(stored_readings(spark, table), ["detector_id"], "readings"))
 
 

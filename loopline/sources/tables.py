@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    Row-by-row work such as text validation is CPU-bound; a table stored in
+    one large row group would otherwise run in one task.  A table of many
+    files already has enough partitions and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings: time, detector_id and the six measures."""
     return read_table(spark, tables_dir, "detector_readings").select(*READING_COLUMNS)
@@ -27,7 +40,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interval_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw XML interval elements, one row per element, attributes as text."""
-    return read_table(spark, tables_dir, "interval_elements")
+    return spread(read_table(spark, tables_dir, "interval_elements"))
 
 
 def load_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Continuous ingest of arriving XML interval files.
 
 Each arriving file is one load.  The stream reads files with an explicit
-all-text schema, one file per micro-batch in arrival order (file modification
-time), and hands each micro-batch to the batch ingest
+all-text schema, in arrival order (file modification time), a few files per
+micro-batch, and hands each micro-batch to the batch ingest
 (``plans.loading.ingest_loads``): validation, whole-load rejection into the
 quarantine, and an append of accepted rows to the day-split readings table.
 Nothing is dropped for lateness.
@@ -23,7 +23,7 @@ from loopline.plans.loading import ingest_loads
 from loopline.schema import RAW_ATTRIBUTES, RAW_ATTRIBUTES_SCHEMA
 
 
-def arriving_elements(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def arriving_elements(spark: SparkSession, source_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Streaming raw interval elements of files arriving in ``source_dir`` (all text)."""
     return (spark.readStream.format("xml").option("rowTag", "interval")
             .option("ignoreSurroundingSpaces", "false").option("attributePrefix", "_")
@@ -38,14 +38,14 @@ def _batch_elements(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
     rows = batch.withColumn("_row", F.monotonically_increasing_id())
     first = rows.groupBy("file_name").agg(F.min("_row").alias("_first"))
     return (rows.join(first, "file_name").join(arrivals, "file_name")
-            .select((F.col("load_id") * F.lit(1_000_000) + F.col("_row") - F.col("_first"))
-                    .alias("element_id"), "load_id",
+            .select(F.col("_row").alias("element_id"), "load_id",
                     (F.col("_row") - F.col("_first")).cast("int").alias("seq"), *RAW_ATTRIBUTES))
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFrame,
                         loads: DataFrame, table: str, state_dir: str, checkpoint: str,
-                        available_now: bool = True, on_batch=None) -> StreamingQuery:
+                        available_now: bool = True, on_batch=None,
+                        files_per_batch: int = 16) -> StreamingQuery:
     """Start the ingest stream.
 
     ``arrivals`` maps each arriving ``file_name`` to its ``load_id``;
@@ -55,9 +55,13 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFram
     def land(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch_id)
-        ingest_loads(spark, _batch_elements(batch, arrivals), loads, table, state_dir)
+        elements = _batch_elements(batch, arrivals).persist()
+        try:
+            ingest_loads(spark, elements, loads, table, state_dir)
+        finally:
+            elements.unpersist()
 
-    writer = (arriving_elements(spark, source_dir).writeStream.foreachBatch(land)
+    writer = (arriving_elements(spark, source_dir, files_per_batch).writeStream.foreachBatch(land)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
