@@ -148,8 +148,10 @@ def test_ingest_restart_after_stop(spark, raw, tmp_path, stop_at):
 def test_partial_load_is_purged(spark, raw, tmp_path):
     elements, loads = raw
     table, state = str(tmp_path / "t"), str(tmp_path / "s")
-    # A stop half-way through a commit: only one of load 10's rows reached the table.
+    # A stop half-way through a commit: load 10 was marked started, and only one
+    # of its two rows reached the table.
     from loopline.operators import ingest
+    loading._mark(spark, f"{state}/ledger", [10], "started", [2])
     half = ingest.to_readings(elements.where("element_id = 1"), loads, keep_load_id=True)
     RT.write_readings(half, table, extra_columns=["load_id"])
     loading.ingest_loads(spark, elements, loads, table, state)
