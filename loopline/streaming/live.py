@@ -32,9 +32,14 @@ from loopline.sources.paths import path_exists
 
 
 def arriving_readings(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming readings from Parquet files arriving in ``source_dir``."""
+    """Streaming readings from Parquet files arriving in ``source_dir``.
+
+    Each row carries its file's arrival stamp (modification time, then name).
+    """
     return (spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(source_dir)
+            .withColumn("_arrival", F.struct(F.col("_metadata.file_modification_time").alias("m"),
+                                             F.col("_metadata.file_name").alias("n"))))
 
 
 def _to_change_log(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str,
@@ -60,12 +65,14 @@ def five_minute_rollup_stream(readings: DataFrame, state_dir: str, checkpoint: s
                               available_now: bool = True) -> StreamingQuery:
     """Start the live rollup: per bucket and detector, mean and peak flow, vehicles entered.
 
-    The watermark an arrival sees is the greatest reading time of all earlier
-    arrivals minus ``delay``; a reading whose bucket ends at or before it is
-    late and dropped.  (Spark's built-in late-row rule for aggregations uses
-    the watermark one micro-batch older, so the rule is applied here.)  Each
-    micro-batch stores its greatest time and the partial aggregates of its
-    kept rows under its batch id; replaying a batch replaces both.
+    Arrivals are files, ordered by their ``_arrival`` stamp.  The watermark an
+    arrival sees is the greatest reading time of all earlier arrivals minus
+    ``delay``; a reading whose bucket ends at or before it is late and
+    dropped.  The rule is applied per arrival even when a micro-batch holds
+    several files, so batching never changes the result.  (Spark's built-in
+    late-row rule for aggregations uses the previous micro-batch's watermark.)
+    Each micro-batch stores its arrivals' greatest times and the partial
+    aggregates of its kept rows under its batch id; a replay replaces both.
     """
     delay_us, width_us = duration_micros(delay), duration_micros(width)
 
@@ -76,17 +83,28 @@ def five_minute_rollup_stream(readings: DataFrame, state_dir: str, checkpoint: s
         if path_exists(spark, marks):
             prior = (spark.read.parquet(marks).where(F.col("batch_id") < F.lit(batch_id))
                      .agg(F.max("max_us")).first()[0])
-        rows = assign_bucket(batch, width)
-        if prior is not None:
-            ends = F.unix_micros("bucket") + F.lit(width_us)
-            rows = rows.where(ends > F.lit(prior - delay_us))
+        batch = batch.persist()
+        arrivals = (batch.groupBy("_arrival").agg(F.unix_micros(F.max("time")).alias("max_us"))
+                    .orderBy("_arrival").collect())
+        running, marks_rows = prior, []
+        for a in arrivals:
+            wm = None if running is None else running - delay_us
+            marks_rows.append((a["_arrival"]["n"], a["max_us"], wm))
+            if a["max_us"] is not None:
+                running = a["max_us"] if running is None else max(running, a["max_us"])
+        seen = spark.createDataFrame([(n, w) for n, _, w in marks_rows], "_n string, _wm long")
+        rows = (assign_bucket(batch, width).withColumn("_n", F.col("_arrival.n"))
+                .join(F.broadcast(seen), "_n")
+                .where(F.col("_wm").isNull() | (F.unix_micros("bucket") + F.lit(width_us) > F.col("_wm"))))
         (bucket_partials(rows.drop("bucket"), width).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(parts))
-        (batch.agg(F.unix_micros(F.max("time")).alias("max_us")).where(F.col("max_us").isNotNull())
+        (spark.createDataFrame([(n, m) for n, m, _ in marks_rows if m is not None],
+                               "file_name string, max_us long")
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(marks))
+        batch.unpersist()
 
     w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
