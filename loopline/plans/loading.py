@@ -124,7 +124,9 @@ def _purge_loads(spark: SparkSession, table: str, state_dir: str, load_ids: list
 
 
 def stored_readings(spark: SparkSession, table: str) -> DataFrame:
-    """The eight reading columns of an ingested table."""
+    """The eight reading columns of an ingested table (empty if no load has landed)."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], readings_table_schema())
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 
@@ -168,8 +170,6 @@ def ingest_detector_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, state = fresh_path(spark, "readings"), fresh_path(spark, "ingest-state")
     ingest_loads(spark, tables.interval_elements(spark, tables_dir),
                  tables.load_files(spark, tables_dir), table, state)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], readings_table_schema())
     return stored_readings(spark, table)
 
 

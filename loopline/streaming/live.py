@@ -53,8 +53,15 @@ def _to_change_log(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def latest_versions(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
-    """The newest version of each key in a change log."""
+LATEST_SCHEMA = "detector_id string, time timestamp, flow double, speed double, occupancy double"
+ALERT_SCHEMA = "detector_id string, prev_time timestamp, curr_time timestamp, gap_seconds double"
+
+
+def latest_versions(spark: SparkSession, log_dir: str, keys: list[str],
+                    schema: str = LATEST_SCHEMA) -> DataFrame:
+    """The newest version of each key in a change log (empty if nothing has arrived yet)."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(log_dir)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v", "batch_id")
@@ -202,6 +209,8 @@ def gap_alert_stream(readings: DataFrame, log_dir: str, checkpoint: str, thresho
 
 def final_gaps(spark: SparkSession, log_dir: str, threshold_s: float = 10.0) -> DataFrame:
     """All alerts once the input has ended: emitted ones plus gaps among pending times."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], ALERT_SCHEMA)
     log = spark.read.parquet(log_dir)
     emitted = log.where(F.col("kind") == "final").select("detector_id", "prev_time", "curr_time")
     w = Window.partitionBy("detector_id").orderBy(F.col("batch_id").desc())
