@@ -66,9 +66,9 @@ def _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step)
 
     started: set[int] = set()
     committed: set[int] = set()
-    if path_exists(spark, ledger):
-        for r in spark.read.parquet(ledger).where(F.col("load_id").isin(list(expected))
-                                                   if expected else F.lit(False)).collect():
+    if expected and path_exists(spark, ledger):
+        ids = spark.createDataFrame([(i,) for i in expected], "load_id bigint")
+        for r in spark.read.parquet(ledger).join(ids, "load_id", "left_semi").collect():
             (committed if r["state"] == "committed" else started).add(r["load_id"])
     pending = sorted(set(expected) - committed)
     recorded: list[tuple[int, int]] = []
