@@ -13,16 +13,14 @@ the query's checkpoint, so a restarted query continues where it stopped.
 * ``latest_reading_stream`` -- the newest reading per detector, updated in
   place; nothing is dropped for lateness.
 * ``gap_alert_stream`` -- gaps over a threshold per detector, from a
-  per-detector state of times not yet final.
+  versioned per-detector state of times not yet final.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loopline.functions.timeutil import duration_micros
 from loopline.operators.rollup import assign_bucket
@@ -55,6 +53,11 @@ def _to_change_log(query_df: DataFrame, log_dir: str, checkpoint: str, mode: str
 
 LATEST_SCHEMA = "detector_id string, time timestamp, flow double, speed double, occupancy double"
 ALERT_SCHEMA = "detector_id string, prev_time timestamp, curr_time timestamp, gap_seconds double"
+# Internal tables, read with fixed schemas so a batch that wrote no rows reads as empty.
+MARKS_SCHEMA = "file_name string, max_us long, batch_id int"
+STATE_SCHEMA = "detector_id string, time timestamp, last boolean, batch_id int"
+PARTIALS_SCHEMA = ("bucket timestamp, detector_id string, readings long, flow_n long, "
+                   "flow_sum decimal(38,10), max_flow double, total_vehicles long, batch_id int")
 
 
 def latest_versions(spark: SparkSession, log_dir: str, keys: list[str],
@@ -62,11 +65,39 @@ def latest_versions(spark: SparkSession, log_dir: str, keys: list[str],
     """The newest version of each key in a change log (empty if nothing has arrived yet)."""
     if not path_exists(spark, log_dir):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(log_dir)
+    log = spark.read.schema(schema + ", batch_id int").parquet(log_dir)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v", "batch_id")
 
 
+def _arrival_watermarks(batch: DataFrame, marks: str, batch_id: int, delay_us: int):
+    """Per-arrival watermarks of a micro-batch, from earlier batches' marks and earlier arrivals.
+
+    Returns a small (``_n``, ``_wm``) table, the rows to record as this batch's
+    marks, and the watermark after the batch (None before any reading).
+    """
+    spark = batch.sparkSession
+    running = None
+    if path_exists(spark, marks):
+        running = (spark.read.schema(MARKS_SCHEMA).parquet(marks).where(F.col("batch_id") < F.lit(batch_id))
+                   .agg(F.max("max_us")).first()[0])
+    arrivals = (batch.groupBy("_arrival").agg(F.unix_micros(F.max("time")).alias("max_us"))
+                .orderBy("_arrival").collect())
+    rows = []
+    for a in arrivals:
+        rows.append((a["_arrival"]["n"], a["max_us"], None if running is None else running - delay_us))
+        if a["max_us"] is not None:
+            running = a["max_us"] if running is None else max(running, a["max_us"])
+    seen = spark.createDataFrame([(n, w) for n, _, w in rows], "_n string, _wm long")
+    return seen, [(n, m) for n, m, _ in rows if m is not None], (
+        None if running is None else running - delay_us)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def five_minute_rollup_stream(readings: DataFrame, state_dir: str, checkpoint: str,
                               delay: str = "10 minutes", width: str = "5 minutes",
                               available_now: bool = True) -> StreamingQuery:
@@ -86,31 +117,13 @@ def five_minute_rollup_stream(readings: DataFrame, state_dir: str, checkpoint: s
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marks, parts = f"{state_dir}/marks", f"{state_dir}/partials"
-        prior = None
-        if path_exists(spark, marks):
-            prior = (spark.read.parquet(marks).where(F.col("batch_id") < F.lit(batch_id))
-                     .agg(F.max("max_us")).first()[0])
         batch = batch.persist()
-        arrivals = (batch.groupBy("_arrival").agg(F.unix_micros(F.max("time")).alias("max_us"))
-                    .orderBy("_arrival").collect())
-        running, marks_rows = prior, []
-        for a in arrivals:
-            wm = None if running is None else running - delay_us
-            marks_rows.append((a["_arrival"]["n"], a["max_us"], wm))
-            if a["max_us"] is not None:
-                running = a["max_us"] if running is None else max(running, a["max_us"])
-        seen = spark.createDataFrame([(n, w) for n, _, w in marks_rows], "_n string, _wm long")
+        seen, mark_rows, _ = _arrival_watermarks(batch, marks, batch_id, delay_us)
         rows = (assign_bucket(batch, width).withColumn("_n", F.col("_arrival.n"))
                 .join(F.broadcast(seen), "_n")
                 .where(F.col("_wm").isNull() | (F.unix_micros("bucket") + F.lit(width_us) > F.col("_wm"))))
-        (bucket_partials(rows.drop("bucket"), width).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(parts))
-        (spark.createDataFrame([(n, m) for n, m, _ in marks_rows if m is not None],
-                               "file_name string, max_us long")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(marks))
+        _write_batch(bucket_partials(rows.drop("bucket"), width), parts, batch_id)
+        _write_batch(spark.createDataFrame(mark_rows, "file_name string, max_us long"), marks, batch_id)
         batch.unpersist()
 
     w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -124,11 +137,11 @@ def rollup_view(spark: SparkSession, state_dir: str, delay: str = "10 minutes",
     if not path_exists(spark, parts):
         return spark.createDataFrame([], "bucket timestamp, detector_id string, avg_flow double, "
                                          "max_flow double, total_vehicles bigint, final boolean")
-    top = spark.read.parquet(marks).agg(F.max("max_us")).first()[0]
+    top = spark.read.schema(MARKS_SCHEMA).parquet(marks).agg(F.max("max_us")).first()[0]
     wm = None if top is None else top - duration_micros(delay)
     ends = F.unix_micros("bucket") + F.lit(duration_micros(width))
     final = F.lit(False) if wm is None else ends <= F.lit(wm)
-    return (combine_partials(spark.read.parquet(parts))
+    return (combine_partials(spark.read.schema(PARTIALS_SCHEMA).parquet(parts))
             .select("bucket", "detector_id", "avg_flow", "max_flow", "total_vehicles",
                     final.alias("final")))
 
@@ -142,88 +155,75 @@ def latest_reading_stream(readings: DataFrame, log_dir: str, checkpoint: str,
     return _to_change_log(agg, log_dir, checkpoint, "update", available_now)
 
 
-GAP_OUTPUT = ("detector_id string, kind string, prev_time timestamp, curr_time timestamp, "
-              "pending array<timestamp>")
-GAP_STATE = "last_final timestamp, pending array<timestamp>"
-
+def gap_alert_stream(readings: DataFrame, state_dir: str, checkpoint: str,
+                     threshold_s: float = 10.0, delay: str = "10 minutes",
+                     available_now: bool = True) -> StreamingQuery:
+    """Start the live gap alerts.
 
-def _gap_state_fn(threshold_s: float):
-    threshold = pd.Timedelta(seconds=threshold_s)
+    A reading is late if its time is at or before the watermark its arrival
+    sees (as in ``five_minute_rollup_stream``); late readings are ignored.
+    Per detector, the state holds the newest final time and the distinct times
+    after the watermark, which may still gain a neighbour.  Once the watermark
+    passes a time it is final, and a gap ending there over ``threshold_s`` is
+    emitted as an alert.  The state is versioned by batch id in ``state_dir``:
+    a replayed batch reads the version before it and replaces its own.
+    """
+    delay_us = duration_micros(delay)
 
-    def step(key, frames, state: GroupState):
-        (detector,) = key
-        if state.exists:
-            last_final, pending = state.get
-            pending = list(pending or [])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks, state, alerts = (f"{state_dir}/marks", f"{state_dir}/state", f"{state_dir}/alerts")
+        batch = batch.persist()
+        seen, mark_rows, wm_after = _arrival_watermarks(batch, marks, batch_id, delay_us)
+        kept = (batch.withColumn("_n", F.col("_arrival.n")).join(F.broadcast(seen), "_n")
+                .where(F.col("_wm").isNull() | (F.unix_micros("time") > F.col("_wm")))
+                .select("detector_id", "time").distinct()
+                .withColumn("last", F.lit(False)))
+        if path_exists(spark, state):
+            before = spark.read.schema(STATE_SCHEMA).parquet(state).where(F.col("batch_id") < F.lit(batch_id))
+            latest = before.agg(F.max("batch_id")).first()[0]
+            prior = (before.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+                     if latest is not None else None)
         else:
-            last_final, pending = None, []
-        wm = state.getCurrentWatermarkMs()
-        watermark = pd.Timestamp(wm, unit="ms", tz="UTC") if wm and wm > 0 else None
-        times = set(pd.Timestamp(t).tz_localize("UTC") if pd.Timestamp(t).tzinfo is None
-                    else pd.Timestamp(t) for t in pending)
-        for pdf in frames:
-            for t in pdf["time"]:
-                t = pd.Timestamp(t)
-                t = t.tz_localize("UTC") if t.tzinfo is None else t
-                if watermark is None or t > watermark:
-                    times.add(t)
-        ordered = sorted(times)
-        final = [t for t in ordered if watermark is not None and t <= watermark]
-        rest = [t for t in ordered if watermark is None or t > watermark]
-        prev = last_final
-        prev = None if prev is None else (pd.Timestamp(prev).tz_localize("UTC")
-                                          if pd.Timestamp(prev).tzinfo is None else pd.Timestamp(prev))
-        alerts = []
-        for t in final:
-            if prev is not None and t - prev > threshold:
-                alerts.append((detector, "final", prev, t, None))
-            prev = t
-        state.update((prev.to_pydatetime() if prev is not None else None,
-                      [t.to_pydatetime() for t in rest]))
-        if rest:
-            state.setTimeoutTimestamp(int(rest[0].value // 1_000_000) + 1)
-        snapshot = (detector, "pending", prev.to_pydatetime() if prev is not None else None, None,
-                    [t.to_pydatetime() for t in rest])
-        rows = alerts + [snapshot]
-        yield pd.DataFrame(rows, columns=["detector_id", "kind", "prev_time", "curr_time", "pending"])
-
-    return step
-
-
-def gap_alert_stream(readings: DataFrame, log_dir: str, checkpoint: str, threshold_s: float = 10.0,
-                     delay: str = "10 minutes", available_now: bool = True) -> StreamingQuery:
-    """Start the live gap alerts.
+            prior = None
+        pool = kept if prior is None else prior.unionByName(kept)
+        pool = pool.groupBy("detector_id", "time").agg(F.max("last").alias("last"))
+        final = F.lit(False) if wm_after is None else (F.unix_micros("time") <= F.lit(wm_after))
+        chain = pool.withColumn("final", F.col("last") | final)
+        w = Window.partitionBy("detector_id").orderBy("time")
+        closed = chain.where("final").withColumn("prev_time", F.lag("time").over(w))
+        new_alerts = (closed.where(~F.col("last") & F.col("prev_time").isNotNull())
+                      .select("detector_id", "prev_time", F.col("time").alias("curr_time"),
+                              ((F.unix_micros("time") - F.unix_micros("prev_time")) / F.lit(1e6))
+                              .alias("gap_seconds"))
+                      .where(F.col("gap_seconds") > F.lit(float(threshold_s))))
+        _write_batch(new_alerts, alerts, batch_id)
+        newest = closed.groupBy("detector_id").agg(F.max("time").alias("time")) \
+            .withColumn("last", F.lit(True))
+        pending = chain.where(~F.col("final")).select("detector_id", "time", "last")
+        _write_batch(newest.unionByName(pending), state, batch_id)
+        _write_batch(spark.createDataFrame(mark_rows, "file_name string, max_us long"), marks, batch_id)
+        batch.unpersist()
 
-    Rows at or before the watermark are late and ignored.  Per detector, the
-    state holds the newest final time and the times after the watermark; once
-    the watermark passes a time it is final, and a gap ending there is emitted.
-    Each micro-batch also records the detector's pending times, so the gaps
-    among them can be read when the input ends (``final_gaps``).
-    """
-    alerts = (readings.select("detector_id", "time").withWatermark("time", delay)
-              .groupBy("detector_id")
-              .applyInPandasWithState(_gap_state_fn(threshold_s), GAP_OUTPUT, GAP_STATE,
-                                      "append", GroupStateTimeout.EventTimeTimeout))
-    return _to_change_log(alerts, log_dir, checkpoint, "append", available_now)
+    w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
-def final_gaps(spark: SparkSession, log_dir: str, threshold_s: float = 10.0) -> DataFrame:
-    """All alerts once the input has ended: emitted ones plus gaps among pending times."""
-    if not path_exists(spark, log_dir):
+def final_gaps(spark: SparkSession, state_dir: str, threshold_s: float = 10.0) -> DataFrame:
+    """All alerts once the input has ended: those emitted plus gaps among still-pending times."""
+    alerts, state = f"{state_dir}/alerts", f"{state_dir}/state"
+    if not path_exists(spark, state):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    log = spark.read.parquet(log_dir)
-    emitted = log.where(F.col("kind") == "final").select("detector_id", "prev_time", "curr_time")
-    w = Window.partitionBy("detector_id").orderBy(F.col("batch_id").desc())
-    snap = (log.where(F.col("kind") == "pending").withColumn("_v", F.row_number().over(w))
-            .where("_v = 1"))
-    chain = snap.select("detector_id", F.concat(F.array("prev_time"), F.col("pending")).alias("c"))
-    pairs = chain.select("detector_id", F.posexplode("c").alias("i", "t"))
-    wi = Window.partitionBy("detector_id").orderBy("i")
-    tail = (pairs.withColumn("prev_time", F.lag("t").over(wi))
-            .where(F.col("prev_time").isNotNull() & F.col("t").isNotNull())
-            .select("detector_id", "prev_time", F.col("t").alias("curr_time")))
-    gaps = emitted.unionByName(tail).distinct()
-    secs = (F.unix_micros("curr_time") - F.unix_micros("prev_time")) / F.lit(1e6)
-    return gaps.withColumn("gap_seconds", secs).where(F.col("gap_seconds") > F.lit(float(threshold_s)))
-
+    emitted = spark.read.schema(ALERT_SCHEMA + ", batch_id int").parquet(alerts).drop("batch_id")
+    versions = spark.read.schema(STATE_SCHEMA).parquet(state)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    rest = versions.where(F.col("batch_id") == F.lit(latest))
+    w = Window.partitionBy("detector_id").orderBy("time")
+    tail = (rest.withColumn("prev_time", F.lag("time").over(w))
+            .where(~F.col("last") & F.col("prev_time").isNotNull())
+            .select("detector_id", "prev_time", F.col("time").alias("curr_time"),
+                    ((F.unix_micros("time") - F.unix_micros("prev_time")) / F.lit(1e6))
+                    .alias("gap_seconds"))
+            .where(F.col("gap_seconds") > F.lit(float(threshold_s))))
+    return emitted.unionByName(tail)
 
