@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from loopline.functions.text import (DECIMAL_PATTERN, decimal_text_ok, int_text_ok,
                                      parse_double, parse_int, parse_offset_micros)
-from loopline.schema import (DOUBLE_MEASURES, INT_MEASURES, MAX_DETECTOR_ID_CHARS, MEASURES,
-                             READING_COLUMNS)
+from loopline.schema import INT_MEASURES, MAX_DETECTOR_ID_CHARS, MEASURES, READING_COLUMNS
 
 # Validation rules in the order they are checked; the first one broken names the element.
 REASONS = ["no_base_time", "no_begin", "bad_begin", "no_id", "long_id", "bad_measure"]
@@ -128,7 +127,3 @@ def accepted_readings(elements: DataFrame, loads: DataFrame, verdicts: DataFrame
     rows = to_readings(elements.join(ok, "load_id", "left_semi"), loads, keep_load_id=True)
     return rows if keep_load_id else rows.select(*READING_COLUMNS)
 
-
-__all__ = ["REASONS", "DOUBLE_MEASURES", "INT_MEASURES", "typed_defaults", "offset_to_timestamp",
-           "validate_elements", "load_verdicts", "rejected_loads", "to_readings",
-           "accepted_readings", "reading_time"]
