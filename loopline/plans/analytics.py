@@ -318,10 +318,10 @@ def interpolate_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_at_series_offset(spark: SparkSession, tables_dir: str, offset: str = "150 seconds") -> DataFrame:
     """Per detector, speed interpolated at its first reading time plus ``offset``."""
-    pts = _speed_points(spark, tables_dir)
-    targets = (pts.groupBy("detector_id").agg(F.min("time").alias("_first"))
+    r = tables.readings(spark, tables_dir)
+    targets = (r.groupBy("detector_id").agg(F.min("time").alias("_first"))
                .select("detector_id", time_shift("_first", offset).alias("target_time")))
-    found = series.neighbours(pts, targets, KEY, "speed")
+    found = series.neighbours(series.distinct_points(r, KEY, "speed"), targets, KEY, "speed")
     return _interpolated(found, ["detector_id", "target_time"])
 
 
