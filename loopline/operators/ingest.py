@@ -5,7 +5,7 @@ A load is one XML file.  Its elements carry attributes as text: ``_begin``
 A load lands only as a whole: if its base time is missing or any element is
 invalid, none of its rows are written, and the load is quarantined with the
 reason.  Validity is decided per element with JVM expressions, then per load
-with one aggregate; the verdict is joined back on the load id.
+with one aggregate; the status is joined back on the load id.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def validate_elements(elements: DataFrame, loads: DataFrame) -> DataFrame:
             .select("element_id", "load_id", first_broken_rule().alias("reason")))
 
 
-def load_verdicts(elements: DataFrame, loads: DataFrame) -> DataFrame:
+def load_status(elements: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load with elements: whether the base time is missing, bad elements, first bad seq.
 
     The element rule here ignores the base time, which is reported separately.
@@ -104,9 +104,9 @@ def load_verdicts(elements: DataFrame, loads: DataFrame) -> DataFrame:
                     .alias("accepted")))
 
 
-def rejected_loads(verdicts: DataFrame) -> DataFrame:
+def rejected_loads(statuses: DataFrame) -> DataFrame:
     """Loads that land nothing, with what made them invalid."""
-    return (verdicts.where(~F.col("accepted"))
+    return (statuses.where(~F.col("accepted"))
             .select("load_id", "file_path", "missing_base_time", "bad_elements", "first_bad_seq"))
 
 
@@ -119,11 +119,11 @@ def to_readings(elements: DataFrame, loads: DataFrame, keep_load_id: bool = Fals
     return with_base_time(elements, loads).select(*cols)
 
 
-def accepted_readings(elements: DataFrame, loads: DataFrame, verdicts: DataFrame | None = None,
+def accepted_readings(elements: DataFrame, loads: DataFrame, statuses: DataFrame | None = None,
                       keep_load_id: bool = False) -> DataFrame:
     """Readings of every element of every accepted load; a reloaded file lands twice."""
-    verdicts = verdicts if verdicts is not None else load_verdicts(elements, loads)
-    ok = verdicts.where(F.col("accepted")).select("load_id")
+    statuses = statuses if statuses is not None else load_status(elements, loads)
+    ok = statuses.where(F.col("accepted")).select("load_id")
     rows = to_readings(elements.join(ok, "load_id", "left_semi"), loads, keep_load_id=True)
     return rows if keep_load_id else rows.select(*READING_COLUMNS)
 

@@ -42,7 +42,7 @@ def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tab
     per load and state: 'started' is written just before a load's rows are
     appended, 'committed' once they are in.  Only loads started but never
     committed need a look at the table on the next run.  ``on_step`` is called
-    with a step name between the phases ('verdicts', 'recovered', 'written',
+    with a step name between the phases ('statuses', 'recovered', 'written',
     'recorded') and may raise to simulate a stop.
     """
     step = on_step or (lambda name: None)
@@ -55,14 +55,14 @@ def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tab
 
 
 def _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step) -> DataFrame:
-    verdicts = ingest.load_verdicts(elements, loads)
+    statuses = ingest.load_status(elements, loads)
     sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("elements"))
-    verdict_rows = verdicts.join(sizes, "load_id").collect()
-    expected = {r["load_id"]: r["elements"] for r in verdict_rows if r["accepted"]}
-    if any(not r["accepted"] for r in verdict_rows):
-        (ingest.rejected_loads(verdicts).write.mode("overwrite")
+    status_rows = statuses.join(sizes, "load_id").collect()
+    expected = {r["load_id"]: r["elements"] for r in status_rows if r["accepted"]}
+    if any(not r["accepted"] for r in status_rows):
+        (ingest.rejected_loads(statuses).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine))
-    step("verdicts")
+    step("checked")
 
     started: set[int] = set()
     committed: set[int] = set()
@@ -158,7 +158,7 @@ def validate_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejected_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the ingest rejects, with why; written to a quarantine folder and read back."""
-    rejected = ingest.rejected_loads(ingest.load_verdicts(tables.interval_elements(spark, tables_dir),
+    rejected = ingest.rejected_loads(ingest.load_status(tables.interval_elements(spark, tables_dir),
                                                           tables.load_files(spark, tables_dir)))
     path = fresh_path(spark, "quarantine")
     rejected.write.mode("overwrite").parquet(path)

@@ -59,8 +59,8 @@ def refresh_rollup_per_load(spark: SparkSession, elements: DataFrame, loads: Dat
     last load applied is the one with the greatest position.
     """
     partials_path, ledger = f"{state_dir}/partials", f"{state_dir}/ledger"
-    verdicts = ingest.load_verdicts(elements, loads)
-    order = (verdicts.where(F.col("accepted")).join(loads.select("load_id", "received_at"), "load_id")
+    statuses = ingest.load_status(elements, loads)
+    order = (statuses.where(F.col("accepted")).join(loads.select("load_id", "received_at"), "load_id")
              .orderBy("received_at", "load_id").select("load_id").collect())
     done = _applied(spark, ledger)
     todo = [(pos, r["load_id"]) for pos, r in enumerate(order) if r["load_id"] not in done]

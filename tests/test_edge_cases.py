@@ -73,7 +73,7 @@ def test_offsets_are_exact(elements, loads):
 def test_missing_base_time_rejects_load(spark, elements):
     loads = spark.createDataFrame([(1, "/f.xml", None, dt.datetime(2024, 1, 1))],
                                   "load_id long, file_path string, base_time timestamp, received_at timestamp")
-    v = ingest.load_verdicts(elements.where("element_id IN (1, 2)"), loads).first()
+    v = ingest.load_status(elements.where("element_id IN (1, 2)"), loads).first()
     assert v.missing_base_time and v.bad_elements == 0 and not v.accepted
     assert ingest.accepted_readings(elements, loads).count() == 0
 

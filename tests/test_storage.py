@@ -130,7 +130,7 @@ def test_ingest_lands_accepted_loads_once(spark, raw, tmp_path):
     assert loading.stored_readings(spark, table).count() == 5
 
 
-@pytest.mark.parametrize("stop_at", ["verdicts", "recovered", "written", "recorded"])
+@pytest.mark.parametrize("stop_at", ["checked", "recovered", "written", "recorded"])
 def test_ingest_restart_after_stop(spark, raw, tmp_path, stop_at):
     elements, loads = raw
     table, state = str(tmp_path / "t"), str(tmp_path / "s")
