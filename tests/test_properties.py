@@ -79,3 +79,41 @@ def test_estimates_lie_between_neighbours(spark, rows, target_ms, width):
         if r.estimate is not None:
             lo, hi = sorted([r._before.v, r._after.v])
             assert lo - 1e-9 <= r.estimate <= hi + 1e-9
+
+
+windows_strategy = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "zz"]),
+              st.one_of(st.none(), st.integers(-3600 * 1000, 3 * 86400 * 1000)),
+              st.one_of(st.none(), st.integers(0, 4 * 86400 * 1000))),
+    min_size=1, max_size=6)
+
+
+@SETTINGS
+@given(readings_strategy, windows_strategy, st.sampled_from(["10 minutes", "1 hour"]))
+def test_window_stats_match_brute_force(spark, rows, wins, bin_width):
+    from loopline.operators import windows as W
+    df = frame(spark, rows)
+    ws = spark.createDataFrame(
+        [(i, d, None if s is None else BASE + dt.timedelta(milliseconds=s),
+          None if e is None else BASE + dt.timedelta(milliseconds=e)) for i, (d, s, e) in enumerate(wins)],
+        "window_id long, detector_id string, start_time timestamp, end_time timestamp")
+    got = {r.window_id: r for r in W.window_flow_stats(df, ws, bin_width=bin_width).collect()}
+    peaks = {r.window_id: r for r in W.window_peak(df, ws, bin_width=bin_width).collect()}
+    data = [(d, BASE + dt.timedelta(milliseconds=ms), None if s is None else s * 10, s)
+            for d, ms, s, v in rows]
+    for i, (d, s, e) in enumerate(wins):
+        lo = None if s is None else BASE + dt.timedelta(milliseconds=s)
+        hi = None if e is None else BASE + dt.timedelta(milliseconds=e)
+        inside = [x for x in data if x[0] == d and (lo is None or x[1] >= lo) and (hi is None or x[1] <= hi)]
+        flows = [x[2] for x in inside if x[2] is not None]
+        g = got[i]
+        assert g.records == len(inside)
+        assert g.max_flow == (max(flows) if flows else None)
+        assert g.min_flow == (min(flows) if flows else None)
+        if flows:
+            assert abs(g.avg_flow - sum(flows) / len(flows)) < 1e-6
+            best = max(flows)
+            first = min(x[1] for x in inside if x[2] == best)
+            assert peaks[i].flow == best and peaks[i].time == first.replace(tzinfo=None)
+        else:
+            assert g.avg_flow is None and i not in peaks
