@@ -157,3 +157,19 @@ def test_partial_load_is_purged(spark, raw, tmp_path):
     loading.ingest_loads(spark, elements, loads, table, state)
     got = sorted((r.detector_id, r.load_id) for r in spark.read.parquet(table).collect())
     assert got == [("a", 10), ("a", 11), ("b", 10), ("b", 11), ("c", 14)]
+
+
+def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
+    from loopline.operators import ingest, rollup
+    from loopline.plans import refresh
+    elements, loads = raw
+    state = str(tmp_path / "rollup")
+    first = refresh.refresh_rollup_per_load(spark, elements.where("load_id = 10"), loads, state)
+    assert sorted(r.readings for r in first.collect()) == [1, 1]
+    full = refresh.refresh_rollup_per_load(spark, elements, loads, state)
+    expected = rollup.downsample(ingest.accepted_readings(elements, loads))
+    got = sorted((r.bucket, r.detector_id, r.avg_flow, r.max_flow, r.total_vehicles) for r in full.collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
+    assert sorted(r.readings for r in full.collect()) == [1, 2, 2]
+    again = refresh.refresh_rollup_per_load(spark, elements, loads, state)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
