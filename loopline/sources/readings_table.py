@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from loopline.functions.timeutil import (MICROS_PER_DAY, day_start, duration_micros,
                                          instant_micros, utc_day)
 from loopline.schema import CHUNK_COLUMN, MAX_DETECTOR_ID_CHARS, READING_COLUMNS
-from loopline.sources.paths import remove_own_folder
+from loopline.sources.paths import path_exists, remove_own_folder
 
 APPEND_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
@@ -153,32 +153,92 @@ def _chunk_filter(days: list[_dt.date]) -> Column:
     return F.col(CHUNK_COLUMN).isin([F.lit(d) for d in days])
 
 
+LOG_SCHEMA = "table string, staging string, state string"
+
+
+def _order() -> list[Column]:
+    return [F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
+
+
+def _compaction_log(staging_root: str) -> str:
+    return f"{staging_root.rstrip('/')}/compaction-log"
+
+
+def _log(spark: SparkSession, log: str, table: str, staging: str, state: str) -> None:
+    spark.createDataFrame([(table, staging, state)], LOG_SCHEMA).write.mode("append").parquet(log)
+
+
+def _stage(spark: SparkSession, table: str, days: list[_dt.date], staging_root: str) -> str:
+    """Write the given days of ``table`` compressed and in layout order to a new staging folder."""
+    _timestamp_settings(spark)
+    source = spark.read.parquet(table).where(_chunk_filter(days))
+    staging = f"{staging_root.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
+    (_layout(source).write.mode("overwrite").option("compression", COMPACT_CODEC)
+     .partitionBy(CHUNK_COLUMN).parquet(staging))
+    return staging
+
+
+def _swap(spark: SparkSession, staged: DataFrame, table: str) -> None:
+    (staged.sortWithinPartitions(*_order()).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", COMPACT_CODEC)
+     .partitionBy(CHUNK_COLUMN).parquet(table))
+
+
+def resume_interrupted_compaction(spark: SparkSession, table: str, staging_root: str) -> list[_dt.date]:
+    """Restore days an interrupted compaction removed but did not put back; return them.
+
+    A compaction logs 'staged' once its staged copy is complete and 'swapped'
+    after the swap.  For a copy staged but never marked swapped, the days it
+    holds that are missing from the table are put back from it.  Days still in
+    the table are left alone: they hold either the compacted rows or the
+    original ones (perhaps with later appends), and a later run compacts them.
+    """
+    log = _compaction_log(staging_root)
+    if not path_exists(spark, log):
+        return []
+    entries = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("table") == F.lit(table)).collect()
+    unfinished = sorted({e["staging"] for e in entries if e["state"] == "staged"}
+                        - {e["staging"] for e in entries if e["state"] == "swapped"})
+    restored: list[_dt.date] = []
+    for staging in unfinished:
+        if path_exists(spark, staging):
+            present = {r[CHUNK_COLUMN] for r in chunk_files(spark, table).select(CHUNK_COLUMN)
+                       .distinct().collect()}
+            staged_days = {r[CHUNK_COLUMN] for r in chunk_files(spark, staging).select(CHUNK_COLUMN)
+                           .distinct().collect()}
+            missing = sorted(staged_days - present)
+            if missing:
+                _swap(spark, spark.read.parquet(staging).where(_chunk_filter(missing)), table)
+                restored.extend(missing)
+        _log(spark, log, table, staging, "swapped")
+    return restored
+
+
 def compact_chunks(spark: SparkSession, table: str, staging_root: str,
                    as_of: _dt.datetime | str | None = None,
                    older_than: str | None = None) -> DataFrame:
     """Rewrite pending chunks zstd-compressed, by detector then newest first; rows unchanged.
 
     The rewritten chunks are first written to a staging folder, then swapped in
-    by a dynamic partition overwrite from that copy.  The table being rewritten
-    is never the source of the overwrite, and if the swap fails the staged copy
-    stays for recovery (it is removed only after success).  Returns one row per
-    chunk rewritten in this run: ``chunk_date`` and ``rows``.
+    by a dynamic partition overwrite from that copy, so the table being
+    rewritten is never the source of the overwrite.  A compaction log under
+    ``staging_root`` records each staged copy and each finished swap; a run
+    first restores any day that an interrupted swap left out (see
+    ``resume_interrupted_compaction``).  Returns one row per chunk rewritten in
+    this run: ``chunk_date`` and ``rows``.
     """
+    resume_interrupted_compaction(spark, table, staging_root)
     days = compaction_candidates(spark, table, as_of, older_than)
     schema = "chunk_date date, rows bigint"
     if not days:
         return spark.createDataFrame([], schema)
-    _timestamp_settings(spark)
-    source = spark.read.parquet(table).where(_chunk_filter(days))
-    staging = f"{staging_root.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
-    (_layout(source).write.mode("overwrite").option("compression", COMPACT_CODEC)
-     .partitionBy(CHUNK_COLUMN).parquet(staging))
+    log = _compaction_log(staging_root)
+    staging = _stage(spark, table, days, staging_root)
     staged = spark.read.parquet(staging)
     counts = staged.groupBy(CHUNK_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
-    order = [F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
-    (staged.sortWithinPartitions(*order).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", COMPACT_CODEC)
-     .partitionBy(CHUNK_COLUMN).parquet(table))
+    _log(spark, log, table, staging, "staged")
+    _swap(spark, staged, table)
+    _log(spark, log, table, staging, "swapped")
     remove_own_folder(spark, staging)
     return spark.createDataFrame([(r[CHUNK_COLUMN], r["rows"]) for r in counts], schema)
 

@@ -173,3 +173,19 @@ def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
     assert sorted(r.readings for r in full.collect()) == [1, 2, 2]
     again = refresh.refresh_rollup_per_load(spark, elements, loads, state)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_compaction_resumes_an_interrupted_swap(spark, table, tmp_path):
+    before = _rows(spark, table)
+    stage_root = str(tmp_path / "stage")
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    # An earlier run staged two days, and its swap removed 2 January before it stopped.
+    staging = RT._stage(spark, table, days, stage_root)
+    RT._log(spark, RT._compaction_log(stage_root), table, staging, "staged")
+    RT.drop_chunks_on(spark, table, [dt.date(2024, 1, 2)])
+    assert len(_rows(spark, table)) == len(before) - 3
+    assert RT.resume_interrupted_compaction(spark, table, stage_root) == [dt.date(2024, 1, 2)]
+    assert _rows(spark, table) == before
+    assert RT.resume_interrupted_compaction(spark, table, stage_root) == []
+    done = RT.compact_chunks(spark, table, stage_root)
+    assert done.count() == 29 and _rows(spark, table) == before
