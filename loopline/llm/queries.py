@@ -6,11 +6,17 @@ only from documents outside a job's held-out fold, which CRC-32 of the id picks.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loopline.llm.byte_bpe import Vocabulary, decoded_bytes, token_ids
 from loopline.llm.exact_duplicates import exact_duplicates
+from loopline.llm.language_mixture import UNKNOWN, fit_languages, languages
+from loopline.llm.line_quality import fit_quality, quality_score
 from loopline.llm.source_mixing import mixing_plan, with_repeats, word_count
+from loopline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from loopline.llm.url_reputation import judge_urls
 from loopline.sources.tables import read_table
 
@@ -46,3 +52,64 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which row of equal text stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the labelled toxic documents, and unlabelled text, outside the held-out fold."""
+    outside = fold(F.col("doc_id"), 5) != 0
+    known = labels.where(outside & F.col("toxic").isNotNull())
+    prior = known.agg(F.avg("toxic").alias("p")).first()["p"] or 0.0
+    return fit_toxicity(docs.where(outside), known.where("toxic = 1").select("doc_id"), prior)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    return docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+                       toxicity_score(F.col("text"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests.
+
+    ``ranks_file`` defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return digests_of_tokens(encoded_documents(docs, ranks_file))
+
+
+def encoded_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """Add the columns token_ids and decoded (bytes) to documents."""
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = Vocabulary.from_file(path)
+    return docs.withColumn("token_ids", token_ids(F.col("text"), vocabulary)) \
+        .withColumn("decoded", decoded_bytes(F.col("token_ids"), vocabulary))
+
+
+def digests_of_tokens(encoded: DataFrame) -> DataFrame:
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of each document and its share of the text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = fit_languages(docs.select("doc_id", "text"), docs.where(~held_out).select("doc_id", F.col("lang").alias("label")))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages(F.col("text"), model).alias("languages"))
+    first = F.get("languages", F.lit(0))
+    return found.select("doc_id", "held_out", F.coalesce(first["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
+                        F.coalesce(first["share"], F.lit(0.0)).alias("score"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       quality_score(F.col("text"), fit_quality(docs, labels)).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
