@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from loopline.llm.training_rows import sample_rows, with_sampled_labels
 CLASS = np.full(256, 7, np.uint8)
 CLASS[[*range(65, 91)]], CLASS[[*range(97, 123), *range(128, 256)]], CLASS[[*range(48, 58)]] = 0, 1, 2
 CLASS[[*range(9, 14), 32]], CLASS[33], CLASS[124], CLASS[[44, 46]] = 3, 4, 5, 6
-FEATURES = 11
+FEATURES = 13
 
 
 @dataclass
@@ -45,10 +46,12 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     lines = text.encode("utf-8").split(b"\n")
     seen: set[bytes] = set()
     counts = np.empty((len(lines), 8), np.float32)
-    again = np.zeros(len(lines), np.float32)
+    again = np.zeros((len(lines), 3), np.float32)  # the line before in this text, words like the one before, words seen
     for i, line in enumerate(lines):
         counts[i] = np.bincount(CLASS[np.frombuffer(line, np.uint8)], minlength=8)
-        again[i] = line in seen
+        words = line.split()
+        again[i] = (line in seen, sum(map(eq, words, words[1:])) / (len(words) or 1),
+                    1 - len(set(words)) / (len(words) or 1))
         seen.add(line)
     length = counts.sum(axis=1)
     share = counts / np.maximum(length, 1)[:, None]

@@ -15,9 +15,11 @@ from loopline.llm.byte_bpe import Vocabulary, decoded_bytes, token_ids
 from loopline.llm.exact_duplicates import exact_duplicates
 from loopline.llm.language_mixture import UNKNOWN, fit_languages, languages
 from loopline.llm.line_quality import fit_quality, quality_score
+from loopline.llm.near_duplicates import near_duplicates
 from loopline.llm.source_mixing import mixing_plan, with_repeats, word_count
 from loopline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from loopline.llm.url_reputation import judge_urls
+from loopline.llm.vector_codes import nearest
 from loopline.sources.tables import read_table
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -113,3 +115,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"),
                        quality_score(F.col("text"), fit_quality(docs, labels)).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of near-duplicates it belongs to."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))
