@@ -16,9 +16,15 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values, null if there are none; independent of partitioning."""
+    """Mean of the non-null values, null if there are none.
+
+    Independent of partitioning while all values are 0 or lie between 0.001 and
+    1e15 in size; with any other value it is the plain floating-point mean.
+    """
     col = _col(c)
-    return F.try_divide(F.sum(col.cast(SUM_DECIMAL)).cast("double"), F.count(col))
+    fixed = F.bool_and((col == 0) | F.abs(col).between(1e-3, 1e15))
+    exact = F.try_divide(F.sum(col.try_cast(SUM_DECIMAL)).cast("double"), F.count(col))
+    return F.when(fixed, exact).otherwise(F.avg(col))
 
 
 def exact_sum(c: Column | str) -> Column:

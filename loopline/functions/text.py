@@ -45,7 +45,7 @@ def parse_offset_micros(c: Column) -> Column:
     """Seconds text to microseconds, rounded half away from zero, exactly.
 
     The text is read as a DECIMAL, never a double, so '1.001' is exactly
-    1,001,000 microseconds.
+    1,001,000 microseconds.  It is rounded once, before it becomes microseconds.
     """
-    dec = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,12)"))
-    return F.round(dec * F.lit(1_000_000), 0).try_cast("long")
+    dec = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(38,24)"))
+    return (F.round(dec, 6) * F.lit(1_000_000)).try_cast("long")

@@ -141,10 +141,11 @@ def reloaded_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rollups
 
-def time_bucket_assign(spark: SparkSession, tables_dir: str, width: str = "5 minutes") -> DataFrame:
-    """Every reading labelled with the start of its bucket."""
+def time_bucket_assign(spark: SparkSession, tables_dir: str, width: str = "5 minutes",
+                       origin=rollup.MONDAY_ORIGIN) -> DataFrame:
+    """Every reading labelled with the start of its bucket; buckets are counted from ``origin``."""
     r = tables.readings(spark, tables_dir).select("detector_id", "time")
-    return rollup.assign_bucket(r, width)
+    return rollup.assign_bucket(r, width, origin)
 
 
 def five_minute_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

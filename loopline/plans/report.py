@@ -3,8 +3,8 @@
 1. Trailing window: each detector's peak-flow reading and flow statistics over
    the four hours ending at the table's newest reading.
 2. Interpolation: each detector's speed 150 s after its first reading.
-3. Gaps and density: each detector's longest gap over 10 s (with its suggested
-   fill), its readings and readings per second.
+3. Gaps and density: each detector's five longest gaps over 10 s (with their
+   suggested fills), its readings and readings per second.
 4. Rollups: 5-minute rollup rows per detector, and the table-wide row
    reduction a rollup would give.
 
@@ -42,9 +42,9 @@ def traffic_report(spark: SparkSession, table: str, lookback: str = "4 hours",
     interp = (series.interpolate(series.neighbours(pts, targets, ["detector_id"], "speed"))
               .select("detector_id", "target_time", F.col("estimate").alias("speed_estimate")))
 
-    longest = (series.top_gaps(series.gap_fill(series.gaps(r, threshold_s)), 1)
-               .select("detector_id", F.col("gap_seconds").alias("longest_gap_seconds"),
-                       "suggested_fill"))
+    gap = F.struct("gap_rank", "prev_time", "gap_seconds", "suggested_fill")
+    longest = (series.top_gaps(series.gap_fill(series.gaps(r, threshold_s)), 5)
+               .groupBy("detector_id").agg(F.sort_array(F.collect_list(gap)).alias("longest_gaps")))
     density = ranges.series_completeness(r, ["detector_id"])
     rolled = (rollup.downsample(r).groupBy("detector_id")
               .agg(F.count(F.lit(1)).alias("rollup_rows")))

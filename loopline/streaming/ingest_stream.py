@@ -15,6 +15,8 @@ recognised and not written again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from loopline.plans.loading import ingest_loads
 from loopline.schema import RAW_ATTRIBUTES, RAW_ATTRIBUTES_SCHEMA
 
+# Files are taken whatever their modification time: copies often keep an old one.
+ANY_AGE = "36500d"
+
 
 def arriving_elements(spark: SparkSession, source_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Streaming raw interval elements of files arriving in ``source_dir`` (all text)."""
     return (spark.readStream.format("xml").option("rowTag", "interval")
             .option("ignoreSurroundingSpaces", "false").option("attributePrefix", "_")
             .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", "*.xml")
+            .option("maxFileAge", ANY_AGE)
             .schema(RAW_ATTRIBUTES_SCHEMA).load(source_dir)
             .select(F.col("_metadata.file_name").alias("file_name"), *RAW_ATTRIBUTES))
 
@@ -42,22 +48,39 @@ def _batch_elements(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
                     (F.col("_row") - F.col("_first")).cast("int").alias("seq"), *RAW_ATTRIBUTES))
 
 
-def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFrame,
-                        loads: DataFrame, table: str, state_dir: str, checkpoint: str,
+def _current(rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    return rows() if callable(rows) else rows
+
+
+def _require_registered(batch: DataFrame, arrivals: DataFrame) -> None:
+    unknown = batch.join(arrivals, "file_name", "left_anti").select("file_name").distinct().limit(5).collect()
+    if unknown:
+        raise LookupError(f"files without a load id, such as {[r.file_name for r in unknown]}; "
+                          "register them and start the stream again")
+
+
+def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFrame | Callable[[], DataFrame],
+                        loads: DataFrame | Callable[[], DataFrame], table: str, state_dir: str, checkpoint: str,
                         available_now: bool = True, on_batch=None,
                         files_per_batch: int = 16) -> StreamingQuery:
     """Start the ingest stream.
 
     ``arrivals`` maps each arriving ``file_name`` to its ``load_id``;
-    ``loads`` gives each load's base time.  ``on_batch(batch_id)`` is called
-    before a micro-batch is ingested (it may raise, to test restarts).
+    ``loads`` gives each load's base time.  Either may be a function that reads
+    the table anew for each micro-batch, so loads can be registered while the
+    stream runs.  A file without a load id stops the stream before its
+    micro-batch lands; a restart takes the file up again.
+    ``on_batch(batch_id)`` is called before a micro-batch is ingested (it may
+    raise, to test restarts).
     """
     def land(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch_id)
-        elements = _batch_elements(batch, arrivals).persist()
+        known = _current(arrivals)
+        _require_registered(batch, known)
+        elements = _batch_elements(batch, known).persist()
         try:
-            ingest_loads(spark, elements, loads, table, state_dir)
+            ingest_loads(spark, elements, _current(loads), table, state_dir)
         finally:
             elements.unpersist()
 

@@ -27,6 +27,7 @@ from loopline.operators.rollup import assign_bucket
 from loopline.plans.refresh import bucket_partials, combine_partials
 from loopline.schema import READINGS_SCHEMA
 from loopline.sources.paths import path_exists
+from loopline.streaming.ingest_stream import ANY_AGE
 
 
 def arriving_readings(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,6 +36,7 @@ def arriving_readings(spark: SparkSession, source_dir: str, files_per_batch: int
     Each row carries its file's arrival stamp (modification time, then name).
     """
     return (spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_AGE)
             .parquet(source_dir)
             .withColumn("_arrival", F.struct(F.col("_metadata.file_modification_time").alias("m"),
                                              F.col("_metadata.file_name").alias("n"))))
