@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopline.llm.training_rows import sample_rows, with_sampled_labels
 
@@ -46,7 +47,7 @@ def trigram_buckets(text: str) -> np.ndarray:
     return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16))[middle != 32]
 
 
-@F.arrow_udf("array<struct<bucket:int,n:long>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("bucket", T.IntegerType()).add("n", T.LongType())))
 def trigram_counts(texts: pa.Array) -> pa.Array:
     def counted(text: str | None) -> list[dict[str, int]]:
         buckets, n = np.unique(trigram_buckets(text or ""), return_counts=True)

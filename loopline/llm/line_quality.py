@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopline.llm.training_rows import sample_rows, with_sampled_labels
 
@@ -105,7 +106,7 @@ def _ascend(gradient_of, start: np.ndarray, steps: int, rate: float) -> np.ndarr
     return x
 
 
-@F.arrow_udf("struct<lines:array<float>,lengths:array<float>>")
+@F.arrow_udf(T.StructType().add("lines", T.ArrayType(T.FloatType())).add("lengths", T.ArrayType(T.FloatType())))
 def document_lines(texts: pa.Array) -> pa.Array:
     found = [line_features(t.as_py() or "") for t in texts]
     kind = pa.list_(pa.float32())

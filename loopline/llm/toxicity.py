@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loopline.llm.training_rows import hash_share
 
@@ -55,7 +56,7 @@ def _fnv(data: bytes) -> int:
     return h % FEATURES
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
 def word_features(texts: pa.Array) -> pa.Array:
     """Hashed distinct words and stems of each text; a stem counts once per word."""
     return pa.array([[f for w in sorted(set(WORDS.findall((t.as_py() or "").lower()))) for f in _hashed(w)]

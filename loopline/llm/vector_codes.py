@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CODES_PER_BLOCK = 20_000
 QUERIES_PER_BLOCK = 1_000
@@ -44,7 +45,7 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)
 
 
-@F.arrow_udf("struct<bits:binary,correction:float>")
+@F.arrow_udf(T.StructType().add("bits", T.BinaryType()).add("correction", T.FloatType()))
 def one_bit_code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Packed signs of the rotated unit vector, and its inner product with them."""
     for vectors in batches:

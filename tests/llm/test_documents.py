@@ -6,7 +6,10 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -159,3 +162,9 @@ def test_empty_table(spark):
     assert exact_duplicates.exact_duplicates(none).count() == near_duplicates.near_duplicates(none).count() == 0
     assert source_mixing.mixed_documents(none).count() == 0
     assert toxicity.fit_toxicity(none, none.select("doc_id"), 0.1).weights == {}
+
+
+def test_modules_import_before_a_session_exists():
+    root = Path(__file__).parents[2]
+    modules = ", ".join(f"loopline.llm.{p.stem}" for p in (root / "loopline/llm").glob("[a-z]*.py"))
+    subprocess.run([sys.executable, "-c", f"import {modules}"], cwd=root, check=True)
