@@ -15,16 +15,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values, null if there are none.
+def mean_parts(c: Column | str) -> Column:
+    """What a mean needs, as one struct that ``merged_mean_parts`` can add up over groups.
 
-    Independent of partitioning while all values are 0 or lie between 0.001 and
-    1e15 in size; with any other value it is the plain floating-point mean.
+    Values of 0 or between 0.001 and 1e15 in size are summed exactly; a group
+    with any other value falls back to its plain floating-point sum.
     """
     col = _col(c)
-    fixed = F.bool_and((col == 0) | F.abs(col).between(1e-3, 1e15))
-    exact = F.try_divide(F.sum(col.try_cast(SUM_DECIMAL)).cast("double"), F.count(col))
-    return F.when(fixed, exact).otherwise(F.avg(col))
+    fits = (col == 0) | F.abs(col).between(1e-3, 1e15)
+    return F.struct(F.count(col).alias("n"), F.sum(F.when(fits, col.try_cast(SUM_DECIMAL))).alias("exact_sum"),
+                    F.sum(col).alias("plain_sum"), F.bool_and(fits).alias("exact"))
+
+
+MEAN_PARTS_TYPE = f"struct<n:long,exact_sum:{SUM_DECIMAL},plain_sum:double,exact:boolean>"
+
+
+def merged_mean_parts(name: str) -> Column:
+    """Add up the parts in column ``name``."""
+    return F.struct(F.sum(f"{name}.n").alias("n"), F.sum(f"{name}.exact_sum").alias("exact_sum"),
+                    F.sum(f"{name}.plain_sum").alias("plain_sum"), F.bool_and(f"{name}.exact").alias("exact"))
+
+
+def mean_of(parts: Column) -> Column:
+    """The mean from its parts, null if there are no values."""
+    total = F.when(parts["exact"], parts["exact_sum"].cast("double")).otherwise(parts["plain_sum"])
+    return F.try_divide(total, parts["n"])
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-null values, null if there are none; see ``mean_parts`` for its precision."""
+    return mean_of(mean_parts(c))
 
 
 def exact_sum(c: Column | str) -> Column:

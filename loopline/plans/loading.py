@@ -72,6 +72,8 @@ def _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step)
             (committed if r["state"] == "committed" else started).add(r["load_id"])
     pending = sorted(set(expected) - committed)
     recorded: list[tuple[int, int]] = []
+    if path_exists(spark, table):
+        readings_table.resume_interrupted_swap(spark, table, state_dir)
     suspects = sorted(set(pending) & started)
     if suspects and path_exists(spark, table):
         sus = spark.createDataFrame([(i,) for i in suspects], "load_id bigint")
@@ -111,16 +113,14 @@ def _purge_loads(spark: SparkSession, table: str, state_dir: str, load_ids: list
     stored = spark.read.parquet(table)
     days = [r[CHUNK_COLUMN] for r in stored.join(bad, "load_id", "left_semi")
             .select(CHUNK_COLUMN).distinct().collect()]
-    keep = stored.where(F.col(CHUNK_COLUMN).isin(days)).join(bad, "load_id", "left_anti")
-    staging = f"{state_dir}/purge-staging"
-    keep.write.mode("overwrite").partitionBy(CHUNK_COLUMN).parquet(staging)
-    staged = spark.read.schema(stored.schema).parquet(staging)
-    present = {r[CHUNK_COLUMN] for r in staged.select(CHUNK_COLUMN).distinct().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(CHUNK_COLUMN).parquet(table))
-    emptied = [d for d in days if d not in present]
-    if emptied:
-        readings_table.drop_chunks_on(spark, table, emptied)
+    readings_table.replace_days(spark, table, days, state_dir, lambda rows: rows.join(bad, "load_id", "left_anti"))
+    left = (spark.read.parquet(table).where(F.col(CHUNK_COLUMN).isin(days))
+            .join(bad.withColumn("_bad", F.lit(True)), "load_id", "left").groupBy(CHUNK_COLUMN)
+            .agg(F.count("_bad").alias("bad"), F.count(F.lit(1)).alias("rows")).where("bad > 0").collect())
+    if any(r["bad"] < r["rows"] for r in left):
+        raise RuntimeError("the readings table changed while a partly written load was being removed; run again")
+    if left:  # days that held nothing else
+        readings_table.drop_chunks_on(spark, table, [r[CHUNK_COLUMN] for r in left])
 
 
 def stored_readings(spark: SparkSession, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.functions.aggregates import SUM_DECIMAL
+from loopline.functions.aggregates import mean_of, mean_parts, merged_mean_parts
 from loopline.operators import ingest
 from loopline.operators.rollup import assign_bucket
 from loopline.sources.paths import path_exists
@@ -25,8 +25,7 @@ from loopline.sources.paths import path_exists
 def bucket_partials(rows: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Mergeable per-(bucket, detector) partial aggregates of readings."""
     return (assign_bucket(rows, width).groupBy("bucket", "detector_id")
-            .agg(F.count(F.lit(1)).alias("readings"), F.count("flow").alias("flow_n"),
-                 F.sum(F.col("flow").cast(SUM_DECIMAL)).alias("flow_sum"),
+            .agg(F.count(F.lit(1)).alias("readings"), mean_parts("flow").alias("flow_parts"),
                  F.max("flow").alias("max_flow"),
                  F.sum(F.col("nVehEntered").cast("long")).alias("total_vehicles")))
 
@@ -34,11 +33,11 @@ def bucket_partials(rows: DataFrame, width: str = "5 minutes") -> DataFrame:
 def combine_partials(partials: DataFrame) -> DataFrame:
     """The rollup from partial aggregates: readings, mean and peak flow, vehicles entered."""
     return (partials.groupBy("bucket", "detector_id")
-            .agg(F.sum("readings").alias("readings"), F.sum("flow_n").alias("_n"),
-                 F.sum("flow_sum").alias("_s"), F.max("max_flow").alias("max_flow"),
+            .agg(F.sum("readings").alias("readings"), merged_mean_parts("flow_parts").alias("_flow"),
+                 F.max("max_flow").alias("max_flow"),
                  F.sum("total_vehicles").alias("total_vehicles"))
             .select("bucket", "detector_id", "readings",
-                    F.try_divide(F.col("_s").cast("double"), F.col("_n")).alias("avg_flow"),
+                    mean_of(F.col("_flow")).alias("avg_flow"),
                     "max_flow", "total_vehicles"))
 
 
@@ -69,8 +68,7 @@ def refresh_rollup_per_load(spark: SparkSession, elements: DataFrame, loads: Dat
         rows = ingest.to_readings(elements.join(pend.select("load_id"), "load_id", "left_semi"),
                                   loads, keep_load_id=True)
         parts = (assign_bucket(rows, "5 minutes").groupBy("load_id", "bucket", "detector_id")
-                 .agg(F.count(F.lit(1)).alias("readings"), F.count("flow").alias("flow_n"),
-                      F.sum(F.col("flow").cast(SUM_DECIMAL)).alias("flow_sum"),
+                 .agg(F.count(F.lit(1)).alias("readings"), mean_parts("flow").alias("flow_parts"),
                       F.max("flow").alias("max_flow"),
                       F.sum(F.col("nVehEntered").cast("long")).alias("total_vehicles")))
         (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,17 @@ def range_read(spark: SparkSession, table: str, start: _dt.datetime | None = Non
     return df.where(cond).select(*READING_COLUMNS)
 
 
+def trailing_read(spark: SparkSession, table: str, lookback: str) -> DataFrame:
+    """Readings of the ``lookback`` up to the newest one; only the days concerned are opened."""
+    newest_day = chunk_files(spark, table).agg(F.max(CHUNK_COLUMN)).first()[0]
+    days = spark.read.parquet(table)
+    newest = days.where(F.col(CHUNK_COLUMN) == F.lit(newest_day)).agg(F.unix_micros(F.max("time"))).first()[0]
+    if newest is None:
+        return days.where(F.lit(False)).select(*READING_COLUMNS)
+    end = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
+    return range_read(spark, table, end - _dt.timedelta(microseconds=duration_micros(lookback)), end)
+
+
 def _utc_date(t: _dt.datetime) -> _dt.date:
     return _dt.date(1970, 1, 1) + _dt.timedelta(days=instant_micros(t) // MICROS_PER_DAY)
 
@@ -121,7 +133,8 @@ def list_chunks(df: DataFrame) -> DataFrame:
 def chunk_files(spark: SparkSession, table: str) -> DataFrame:
     """Data files of the table with their chunk and size (file contents are not read)."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
-            .select("path", "length", CHUNK_COLUMN))
+            .select("path", "length", F.regexp_extract("path", f".*/{CHUNK_COLUMN}=([^/]+)/", 1)
+                    .cast("date").alias(CHUNK_COLUMN)))
 
 
 def _aged(cutoff_us: int | None) -> Column:
@@ -160,40 +173,72 @@ def _order() -> list[Column]:
     return [F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
 
 
-def _compaction_log(staging_root: str) -> str:
-    return f"{staging_root.rstrip('/')}/compaction-log"
+def _swap_log(staging_root: str) -> str:
+    return f"{staging_root.rstrip('/')}/swap-log"
 
 
 def _log(spark: SparkSession, log: str, table: str, staging: str, state: str) -> None:
     spark.createDataFrame([(table, staging, state)], LOG_SCHEMA).write.mode("append").parquet(log)
 
 
-def _stage(spark: SparkSession, table: str, days: list[_dt.date], staging_root: str) -> str:
-    """Write the given days of ``table`` compressed and in layout order to a new staging folder."""
+def _stage(spark: SparkSession, rows: DataFrame, staging_root: str) -> str:
+    """Write rows of some days compressed and in layout order to a new staging folder."""
     _timestamp_settings(spark)
-    source = spark.read.parquet(table).where(_chunk_filter(days))
     staging = f"{staging_root.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
-    (_layout(source).write.mode("overwrite").option("compression", COMPACT_CODEC)
+    (_layout(rows).write.mode("overwrite").option("compression", COMPACT_CODEC)
      .partitionBy(CHUNK_COLUMN).parquet(staging))
     return staging
 
 
+def _files_by_day(spark: SparkSession, table: str, days: list[_dt.date]) -> dict[_dt.date, list[str]]:
+    files = chunk_files(spark, table).where(_chunk_filter(days)).groupBy(CHUNK_COLUMN)
+    return {r[CHUNK_COLUMN]: r["paths"] for r in files.agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
+
+
+def replace_days(spark: SparkSession, table: str, days: list[_dt.date], staging_root: str,
+                 keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Rewrite the given days of ``table`` with the rows that ``keep`` leaves; return chunk_date and rows.
+
+    The new rows are staged first, and a log under ``staging_root`` records the
+    staged copy and the finished swap, so ``resume_interrupted_swap`` can put
+    back what a stop in between took away.  A day that gained or lost a file
+    while its copy was staged is left as it is, for a later run.  Only an append
+    that commits during the swap itself can still be lost: the last moments
+    of a rewrite need the table to themselves.
+    """
+    schema = "chunk_date date, rows bigint"
+    if not days:
+        return spark.createDataFrame([], schema)
+    log, before = _swap_log(staging_root), _files_by_day(spark, table, days)
+    staging = _stage(spark, keep(spark.read.parquet(table).where(_chunk_filter(days))), staging_root)
+    after = _files_by_day(spark, table, days)
+    staged = spark.read.schema(spark.read.parquet(table).schema).parquet(staging) \
+        .where(_chunk_filter([d for d in days if before.get(d) == after.get(d)]))
+    counts = staged.groupBy(CHUNK_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
+    if counts:
+        _log(spark, log, table, staging, "staged")
+        _swap(spark, staged, table)
+        _log(spark, log, table, staging, "swapped")
+    remove_own_folder(spark, staging)
+    return spark.createDataFrame([(r[CHUNK_COLUMN], r["rows"]) for r in counts], schema)
+
+
 def _swap(spark: SparkSession, staged: DataFrame, table: str) -> None:
     (staged.sortWithinPartitions(*_order()).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("compression", COMPACT_CODEC)
      .partitionBy(CHUNK_COLUMN).parquet(table))
 
 
-def resume_interrupted_compaction(spark: SparkSession, table: str, staging_root: str) -> list[_dt.date]:
-    """Restore days an interrupted compaction removed but did not put back; return them.
+def resume_interrupted_swap(spark: SparkSession, table: str, staging_root: str) -> list[_dt.date]:
+    """Restore days an interrupted rewrite removed but did not put back; return them.
 
-    A compaction logs 'staged' once its staged copy is complete and 'swapped'
+    A rewrite logs 'staged' once its staged copy is complete and 'swapped'
     after the swap.  For a copy staged but never marked swapped, the days it
     holds that are missing from the table are put back from it.  Days still in
     the table are left alone: they hold either the compacted rows or the
     original ones (perhaps with later appends), and a later run compacts them.
     """
-    log = _compaction_log(staging_root)
+    log = _swap_log(staging_root)
     if not path_exists(spark, log):
         return []
     entries = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("table") == F.lit(table)).collect()
@@ -219,28 +264,12 @@ def compact_chunks(spark: SparkSession, table: str, staging_root: str,
                    older_than: str | None = None) -> DataFrame:
     """Rewrite pending chunks zstd-compressed, by detector then newest first; rows unchanged.
 
-    The rewritten chunks are first written to a staging folder, then swapped in
-    by a dynamic partition overwrite from that copy, so the table being
-    rewritten is never the source of the overwrite.  A compaction log under
-    ``staging_root`` records each staged copy and each finished swap; a run
-    first restores any day that an interrupted swap left out (see
-    ``resume_interrupted_compaction``).  Returns one row per chunk rewritten in
+    A run first restores any day that an interrupted one left out.  Days that
+    receive rows meanwhile are left for the next run (see ``replace_days``).  Returns one row per chunk rewritten in
     this run: ``chunk_date`` and ``rows``.
     """
-    resume_interrupted_compaction(spark, table, staging_root)
-    days = compaction_candidates(spark, table, as_of, older_than)
-    schema = "chunk_date date, rows bigint"
-    if not days:
-        return spark.createDataFrame([], schema)
-    log = _compaction_log(staging_root)
-    staging = _stage(spark, table, days, staging_root)
-    staged = spark.read.parquet(staging)
-    counts = staged.groupBy(CHUNK_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
-    _log(spark, log, table, staging, "staged")
-    _swap(spark, staged, table)
-    _log(spark, log, table, staging, "swapped")
-    remove_own_folder(spark, staging)
-    return spark.createDataFrame([(r[CHUNK_COLUMN], r["rows"]) for r in counts], schema)
+    resume_interrupted_swap(spark, table, staging_root)
+    return replace_days(spark, table, compaction_candidates(spark, table, as_of, older_than), staging_root)
 
 
 def drop_chunks(spark: SparkSession, table: str, as_of: _dt.datetime | str,

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loopline.functions.aggregates import MEAN_PARTS_TYPE
 from loopline.functions.timeutil import duration_micros
 from loopline.operators.rollup import assign_bucket
 from loopline.plans.refresh import bucket_partials, combine_partials
@@ -58,8 +59,8 @@ ALERT_SCHEMA = "detector_id string, prev_time timestamp, curr_time timestamp, ga
 # Internal tables, read with fixed schemas so a batch that wrote no rows reads as empty.
 MARKS_SCHEMA = "file_name string, max_us long, batch_id int"
 STATE_SCHEMA = "detector_id string, time timestamp, last boolean, batch_id int"
-PARTIALS_SCHEMA = ("bucket timestamp, detector_id string, readings long, flow_n long, "
-                   "flow_sum decimal(38,10), max_flow double, total_vehicles long, batch_id int")
+PARTIALS_SCHEMA = (f"bucket timestamp, detector_id string, readings long, flow_parts {MEAN_PARTS_TYPE}, "
+                   "max_flow double, total_vehicles long, batch_id int")
 
 
 def latest_versions(spark: SparkSession, log_dir: str, keys: list[str],

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopline.functions.timeutil import time_bucket
-from loopline.operators import ingest, ranges, rollup, series
+from loopline.operators import ingest, ranges, rollup, series, windows
 from loopline.plans import analytics as A
+from loopline.plans.refresh import bucket_partials, combine_partials
 from loopline.schema import READINGS_SCHEMA
 from tests.tables import at, reading, write_readings
 
@@ -210,3 +211,15 @@ def test_window_open_bounds_and_empty_windows(spark, tmp_path):
     peaks = {r.window_id: r.flow for r in A.window_peak_flow(spark, folder).collect()}
     assert peaks == {1: 3600.0, 2: 9000.0, 5: 7300.0}
     assert A.time_range_filter(spark, folder).where(F.col("window_id") == 2).count() == 3
+
+
+def test_means_of_extreme_flows(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for flows in ([1e30, 3e30], [4e-11, 4e-11], [float("inf"), 1.0], [0.1, 0.2]):
+        df = spark.createDataFrame([("d", f, at, 1) for f in flows], "detector_id string, flow double, time timestamp, nVehEntered int") \
+            .select("*", F.lit(1.0).alias("speed"), F.lit(1.0).alias("occupancy"))
+        want = sum(flows) / 2
+        window = spark.createDataFrame([(1, "d", at, at)], "window_id long, detector_id string, start_time timestamp, end_time timestamp")
+        got = [rollup.downsample(df).first()["avg_flow"], combine_partials(bucket_partials(df)).first()["avg_flow"],
+               windows.window_flow_stats(df, window).first()["avg_flow"]]
+        assert got == pytest.approx([want] * 3, rel=1e-12, abs=0)

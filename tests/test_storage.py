@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loopline.operators import ingest
 from loopline.plans import loading
-from loopline.schema import READINGS_SCHEMA
+from loopline.schema import RAW_ATTRIBUTES, READINGS_SCHEMA
 from loopline.sources import readings_table as RT
 from tests.tables import reading
 
@@ -180,12 +181,57 @@ def test_compaction_resumes_an_interrupted_swap(spark, table, tmp_path):
     stage_root = str(tmp_path / "stage")
     days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
     # An earlier run staged two days, and its swap removed 2 January before it stopped.
-    staging = RT._stage(spark, table, days, stage_root)
-    RT._log(spark, RT._compaction_log(stage_root), table, staging, "staged")
+    staging = RT._stage(spark, spark.read.parquet(table).where(RT._chunk_filter(days)), stage_root)
+    RT._log(spark, RT._swap_log(stage_root), table, staging, "staged")
     RT.drop_chunks_on(spark, table, [dt.date(2024, 1, 2)])
     assert len(_rows(spark, table)) == len(before) - 3
-    assert RT.resume_interrupted_compaction(spark, table, stage_root) == [dt.date(2024, 1, 2)]
+    assert RT.resume_interrupted_swap(spark, table, stage_root) == [dt.date(2024, 1, 2)]
     assert _rows(spark, table) == before
-    assert RT.resume_interrupted_compaction(spark, table, stage_root) == []
+    assert RT.resume_interrupted_swap(spark, table, stage_root) == []
     done = RT.compact_chunks(spark, table, stage_root)
     assert done.count() == 29 and _rows(spark, table) == before
+
+
+def test_compaction_keeps_rows_appended_meanwhile(spark, table, tmp_path, monkeypatch):
+    before, stage = _rows(spark, table), RT._stage
+    extra = RT.read_readings(spark, table).orderBy("time").limit(1).checkpoint()
+
+    def stage_then_append(*args):
+        staging = stage(*args)
+        RT.write_readings(extra, table)
+        return staging
+
+    monkeypatch.setattr(RT, "_stage", stage_then_append)
+    first = RT.compact_chunks(spark, table, str(tmp_path / "stage")).count()
+    assert len(_rows(spark, table)) == len(before) + 1
+    monkeypatch.undo()
+    assert RT.compact_chunks(spark, table, str(tmp_path / "stage")).count() == 1 and first > 1
+    assert len(_rows(spark, table)) == len(before) + 1
+
+
+def test_purge_stopped_inside_its_swap_loses_no_committed_row(spark, tmp_path, monkeypatch):
+    table, state = str(tmp_path / "readings"), str(tmp_path / "state")
+    loads = spark.sql("select id as load_id, string(id) as file_path, timestamp'2024-01-02 00:00:00' as base_time from range(2)")
+    elements = spark.createDataFrame(
+        [(10 * load + i, load, i, str(i * 60.0), "d") for load in (0, 1) for i in range(2)],
+        "element_id long, load_id long, seq int, _begin string, _id string")
+    for name in RAW_ATTRIBUTES:
+        if name not in elements.columns:
+            elements = elements.withColumn(name, F.lit(None).cast("string"))
+    loading.ingest_loads(spark, elements.where("load_id = 0"), loads, table, state)
+    # The second load was started, and one of its two rows arrived, before a stop.
+    loading._mark(spark, f"{state}/ledger", [1], "started", [2])
+    part = ingest.to_readings(elements.where("load_id = 1 and seq = 0"), loads, keep_load_id=True)
+    RT.write_readings(part, table, extra_columns=["load_id"])
+
+    def stop_halfway(spark, staged, table):
+        RT.drop_chunks_on(spark, table, [dt.date(2024, 1, 2)])
+        raise loading.IngestStopped
+
+    monkeypatch.setattr(RT, "_swap", stop_halfway)
+    with pytest.raises(loading.IngestStopped):
+        loading.ingest_loads(spark, elements, loads, table, state)
+    monkeypatch.undo()
+    loading.ingest_loads(spark, elements, loads, table, state)
+    counts = spark.read.parquet(table).groupBy("load_id").count().collect()
+    assert {r["load_id"]: r["count"] for r in counts} == {0: 2, 1: 2}
