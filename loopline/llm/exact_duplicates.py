@@ -7,8 +7,10 @@ the last stage as at most one row per salt.  Every stage groups by the digest
 
 Defined results for odd input: a null text counts as empty; texts that differ
 only in runs of ASCII white space are equal; of equal texts the smallest id
-stays; rows that repeat an id stay or go together; an empty table gives an
-empty result.  Other columns of the input are ignored, whatever their names.
+stays, a null id only if there is no other; rows that repeat an id and its text
+are all marked as kept, but dropping duplicates leaves one of them; an empty
+table gives an empty result.  Other columns of the input are ignored, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -57,10 +59,21 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return found.select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "text_sha256")
+        (F.col("group_size").isNull() | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The input rows whose text has no equal with a smaller id, all columns as they were."""
-    losers = exact_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(losers, doc_id, "left_anti").select(*docs.columns)
+    """One input row per distinct text, the one with the smallest id, all columns as they were."""
+    found = exact_duplicates(docs, doc_id, text).where("group_size > 1").groupBy("doc_id", "text_sha256") \
+        .agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).checkpoint()
+
+    def rows(condition: str, how: str) -> DataFrame:
+        chosen = found.where(condition).select(F.col("doc_id").alias("of_id"), F.col("text_sha256").alias("of_text"))
+        return docs.join(chosen, docs[doc_id].eqNullSafe(chosen["of_id"])
+                         & (sha256(normalised(docs[text])) == chosen["of_text"]), how)
+
+    # Rows that repeat both id and text are reduced to one; they are few, so only they are grouped.
+    again = rows("kept and rows > 1", "left_semi")
+    one = again.groupBy(again[doc_id], sha256(normalised(again[text]))).agg(
+        F.min_by(F.struct(*[again[c] for c in docs.columns]), F.coalesce(again[text], F.lit(""))).alias("row"))
+    return rows("not kept or rows > 1", "left_anti").unionByName(one.select("row.*"))

@@ -62,6 +62,13 @@ def test_exact_duplicates(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_dropping_duplicates_looks_at_id_and_text(spark):
+    rows = [(5, "a b"), (3, "a  b"), (5, "c"), (3, "a  b"), (7, None), (7, None), (None, "c"), (None, "d"), (None, "d")]
+    docs = spark.createDataFrame([(i, t, "s", "x", 1) for i, t in rows], SCHEMA)
+    kept = exact_duplicates.drop_exact_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(map(repr, map(tuple, kept))) == ["(3, 'a  b')", "(5, 'c')", "(7, None)", "(None, 'd')"]
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for i, t, *_ in rows:
