@@ -52,6 +52,12 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(_col(c).cast(SUM_DECIMAL)).cast("double")
 
 
+def ordered_sum(c: Column | str) -> Column:
+    """Sum of a group's few non-null values in ascending order, null if there are none."""
+    values = F.sort_array(F.collect_list(_col(c)))
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda s, x: s + x))
+
+
 def total(c: Column | str) -> Column:
     """Integer sum of the non-null values as BIGINT, null if all are null."""
     return F.sum(_col(c).cast("long"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopline.functions.aggregates import best_reading
 from loopline.functions.timeutil import elapsed_seconds, utc_day
 from loopline.schema import READING_COLUMNS
 
@@ -98,3 +99,24 @@ def reloaded_files(loads: DataFrame) -> DataFrame:
             .where(F.col("loads") >= 2)
             .select("file_path", "loads", F.col("_first.load_id").alias("first_load_id"),
                     "first_received", "last_received"))
+
+
+def with_broken_rules(readings: DataFrame, config: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Add ``broken_rules``: why a reading is impossible, empty if it is not.
+
+    ``occupancy``: not within 0 to 100 percent.  ``flow``: not the hourly rate
+    that the vehicle count and the detector's reporting interval imply; skipped
+    where any of them is unknown.
+    """
+    freq = config.select("detector_id", "freq").where("freq > 0").distinct()
+    implied = F.col("nVehContrib") * F.lit(3600.0) / F.col("freq")
+    rules = F.array(F.when(~F.col("occupancy").between(0, 100), "occupancy"),
+                    F.when(F.abs(F.col("flow") - implied) > tolerance, "flow"))
+    return readings.join(freq, "detector_id", "left").withColumn("broken_rules", F.array_compact(rules)).drop("freq")
+
+
+def best_per_time(readings: DataFrame) -> DataFrame:
+    """One reading per detector and time: the highest flow, then speed, occupancy, counts and length."""
+    order = ["flow", "speed", "occupancy", "nVehContrib", "nVehEntered", "length"]
+    return (readings.groupBy("time", "detector_id").agg(best_reading(*map(F.col, order)).alias("best"))
+            .select("time", "detector_id", "best.*"))

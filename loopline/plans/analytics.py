@@ -9,7 +9,7 @@ rollups aligned to Monday 2000-01-03 UTC, a 10-second gap threshold, and a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopline.functions.aggregates import exact_mean, exact_sum
@@ -163,6 +163,16 @@ def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.flow_rollup(tables.readings(spark, tables_dir), KEY, "1 hour")
 
 
+def hourly_flow_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each detector's mean flow per UTC hour beside its median at that hour of the day."""
+    hours = hourly_rollup(spark, tables_dir).where("avg_flow is not null").select("bucket", "detector_id", "avg_flow")
+    same_hour = Window.partitionBy("detector_id", F.pmod(F.unix_seconds("bucket"), F.lit(86_400)))
+    return (hours.withColumn("days", F.count(F.lit(1)).over(same_hour))
+            .withColumn("usual_flow", F.median("avg_flow").over(same_hour))
+            .select("bucket", "detector_id", "days", "avg_flow", "usual_flow",
+                    F.try_divide("avg_flow", "usual_flow").alias("ratio")))
+
+
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC days (always 24 h) per detector: count, flow mean/max/min, vehicles entered."""
     return rollup.flow_rollup(tables.readings(spark, tables_dir), KEY, "1 day")
@@ -269,6 +279,15 @@ def gap_report(spark: SparkSession, tables_dir: str, threshold_s: float = 10.0,
                     "curr_speed", "gap_seconds", "suggested_fill"))
 
 
+def detector_outage_intervals(spark: SparkSession, tables_dir: str, periods: float = 3.0) -> DataFrame:
+    """Times without a reading that last longer than ``periods`` of the detector's configured intervals."""
+    freq = tables.detectors(spark, tables_dir).select("detector_id", "freq").where("freq > 0").distinct()
+    return (series.gaps(tables.readings(spark, tables_dir), 0.0).join(freq, "detector_id")
+            .where(F.col("gap_seconds") > F.lit(float(periods)) * F.col("freq"))
+            .select("detector_id", F.col("prev_time").alias("outage_start"), F.col("curr_time").alias("outage_end"),
+                    F.col("gap_seconds").alias("outage_seconds"), "freq"))
+
+
 def daily_gap_summary(spark: SparkSession, tables_dir: str, threshold_s: float = 10.0) -> DataFrame:
     """Per detector and the UTC day each gap starts: gap count, total and longest."""
     g = series.gaps(tables.readings(spark, tables_dir), threshold_s, KEY, "speed")
@@ -322,7 +341,7 @@ def speed_at_series_offset(spark: SparkSession, tables_dir: str, offset: str = "
     r = tables.readings(spark, tables_dir)
     targets = (r.groupBy("detector_id").agg(F.min("time").alias("_first"))
                .select("detector_id", time_shift("_first", offset).alias("target_time")))
-    found = series.neighbours(series.distinct_points(r, KEY, "speed"), targets, KEY, "speed")
+    found = series.neighbours_of_single(r, targets, KEY, "speed")
     return _interpolated(found, ["detector_id", "target_time"])
 
 

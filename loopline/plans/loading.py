@@ -17,18 +17,21 @@ Two load ids of one file are two loads, and both land.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopline.operators import ingest
-from loopline.operators.ranges import count_by_series
+from loopline.operators.quality import best_per_time, with_broken_rules
 from loopline.schema import CHUNK_COLUMN, READING_COLUMNS
 from loopline.session import fresh_path
 from loopline.sources import readings_table, tables
 from loopline.sources.paths import path_exists
 
+log = logging.getLogger(__name__)
+
 
 class IngestStopped(RuntimeError):
     """Raised by a step hook to stop an ingest part-way (used to test restarts)."""
@@ -130,13 +133,6 @@ def stored_readings(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*READING_COLUMNS)
 
 
-def ingest_report(spark: SparkSession, table: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Rows written per load (from the ledger) and stored rows per detector."""
-    ledger = spark.read.parquet(f"{state_dir}/ledger").where(F.col("state") == "committed")
-    return (ledger.select("load_id", F.col("rows").alias("rows_written")),
-            count_by_series(stored_readings(spark, table), ["detector_id"], "readings"))
-
-
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def typed_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +169,32 @@ def ingest_detector_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_readings(spark, table)
 
 
+def ingest_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every raw load, then report the rows each load brought in per detector; logs their total."""
+    table, state = fresh_path(spark, "readings"), fresh_path(spark, "ingest-state")
+    loads = tables.load_files(spark, tables_dir)
+    landed = ingest_loads(spark, tables.interval_elements(spark, tables_dir), loads, table, state)
+    log.info("%d rows loaded", landed.agg(F.coalesce(F.sum("rows_written"), F.lit(0))).first()[0])
+    stored = (spark.read.parquet(table) if path_exists(spark, table)
+              else spark.createDataFrame([], f"{readings_table_schema()}, load_id bigint"))
+    return (stored.groupBy("load_id", "detector_id")
+            .agg(F.count(F.lit(1)).alias("rows_loaded"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+            .join(loads.select("load_id", "file_path"), "load_id")
+            .select("load_id", "detector_id", "file_path", "rows_loaded", "first_time", "last_time"))
+
+
+def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a clean copy of the readings, one per detector and time, and read it back.
+
+    Impossible readings are written to a quarantine folder with the rules they break.
+    """
+    judged = with_broken_rules(tables.readings(spark, tables_dir), tables.detectors(spark, tables_dir))
+    table = fresh_path(spark, "clean-readings")
+    judged.where(F.size("broken_rules") > 0).write.parquet(fresh_path(spark, "impossible-readings"))
+    readings_table.write_readings(best_per_time(judged.where(F.size("broken_rules") == 0)), table, mode="overwrite")
+    return readings_table.read_readings(spark, table)
+
+
 def append_readings(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Append ``batch`` to the readings table as one all-or-nothing write; report rows added.
 

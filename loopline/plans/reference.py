@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 TABLES = ["detector_readings", "interval_elements", "load_files", "detectors",
-          "lookup_targets", "report_windows"]
+          "lookup_targets", "report_windows", "lanes", "corridors"]
 
 
 def reference_names() -> list[str]:

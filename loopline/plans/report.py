@@ -35,10 +35,9 @@ def traffic_report(spark: SparkSession, table: str, lookback: str = "4 hours",
             .select("detector_id", F.col("time").alias("peak_time"), F.col("flow").alias("peak_flow")))
     stats = ranges.range_stats(trailing, ["detector_id"], "flow")
 
-    pts = series.distinct_points(r, ["detector_id"], "speed")
-    targets = (pts.groupBy("detector_id").agg(F.min("time").alias("_first"))
+    targets = (r.groupBy("detector_id").agg(F.min("time").alias("_first"))
                .select("detector_id", time_shift("_first", offset).alias("target_time")))
-    interp = (series.interpolate(series.neighbours(pts, targets, ["detector_id"], "speed"))
+    interp = (series.interpolate(series.neighbours_of_single(r, targets, ["detector_id"], "speed"))
               .select("detector_id", "target_time", F.col("estimate").alias("speed_estimate")))
 
     gap = F.struct("gap_rank", "prev_time", "gap_seconds", "suggested_fill")

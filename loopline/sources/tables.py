@@ -61,3 +61,13 @@ def lookup_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inclusive time ranges to report on, per detector; a null bound is open."""
     return read_table(spark, tables_dir, "report_windows")
+
+
+def lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road lanes: length and speed limit."""
+    return read_table(spark, tables_dir, "lanes")
+
+
+def corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes as lists of lane ids, in driving order."""
+    return read_table(spark, tables_dir, "corridors")

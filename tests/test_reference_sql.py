@@ -6,12 +6,11 @@ import os
 
 import pytest
 
-from loopline.plans import analytics, loading
+from loopline.plans import analytics, loading, network
 from loopline.plans.reference import reference_names, reference_sql
 from tests.oracle import assert_same, duck
 
-JOBS = {**{n: getattr(analytics, n) for n in dir(analytics) if not n.startswith("_")},
-        **{n: getattr(loading, n) for n in dir(loading) if not n.startswith("_")}}
+JOBS = {n: getattr(m, n) for m in (network, analytics, loading) for n in dir(m) if not n.startswith("_")}
 NAMES = [n for n in reference_names() if n in JOBS]
 SCALES = ["sf0.01", "odd"]
 
