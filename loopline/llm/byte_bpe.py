@@ -12,6 +12,7 @@ bytes; texts of any length are encoded whole; other columns pass through.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KEPT_PIECES = 300_000
 CHARS_AT_ONCE = 2_000_000
 NEVER = 1 << 60
+SHORT = (2, 1)
 
 
 class Vocabulary:
@@ -47,9 +49,10 @@ class Vocabulary:
         self.longest = max(map(len, self.encodable))
         ending: dict[bytes, set[int]] = defaultdict(set)
         for token in self.encodable:
-            ending[token[-3:]].add(len(token))
-        # Lengths of the tokens that end in these three (or fewer) bytes, longest first.
-        self.lengths = {end: sorted(sizes, reverse=True) for end, sizes in ending.items()}
+            if len(token) > 2:
+                ending[token[-3:]].add(len(token))
+        # Lengths that a token ending in these three bytes can have, longest first.
+        self.lengths = {end: (*sorted(sizes, reverse=True), 2, 1) for end, sizes in ending.items()}
         self.adjoining: dict[tuple[int, int], bool] = {}
 
     @classmethod
@@ -127,8 +130,7 @@ class PieceEncoder:
         vocabulary, data, last = self.vocabulary, self.data, self.last
         token_of, lengths, known = vocabulary.encodable.get, vocabulary.lengths, vocabulary.adjoining
         for end in range(first, final + 1):
-            sizes = lengths.get(data[end - 3:end], ()) if end > 2 else ()
-            for size in (*sizes, 2, 1):
+            for size in lengths.get(data[end - 3:end], SHORT) if end > 2 else SHORT:
                 if size > end:
                     continue
                 token = token_of(data[end - size:end])
@@ -147,15 +149,17 @@ class PieceEncoder:
             last.append(token)
 
     def ids(self) -> list[int]:
-        found, end = [], len(self.data)
+        found, end, last, tokens = [], len(self.data), self.last, self.vocabulary.tokens
         while end:
-            found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[found[-1]])
-        return found[::-1]
+            token = last[end]
+            found.append(token)
+            end -= len(tokens[token])
+        found.reverse()
+        return found
 
 
 class PieceIds(dict):
-    """The ids of pieces seen so far, by piece."""
+    """The ids of pieces seen so far, by piece, as packed 32-bit numbers."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
@@ -169,14 +173,14 @@ class PieceIds(dict):
         for data in sorted(p.encode("utf-8") for p in set(pieces).difference(self)):
             whole = ranks.get(data)
             if whole is not None:
-                self[data.decode("utf-8")] = (whole,)
+                self[data.decode("utf-8")] = array("i", (whole,)).tobytes()
                 continue
             before, shared = encoder.data, 0
             for a, b in zip(before, data):
                 if a != b:
                     break
                 shared += 1
-            self[data.decode("utf-8")] = tuple(encoder.cut(shared).append(data[shared:]).ids())
+            self[data.decode("utf-8")] = array("i", encoder.cut(shared).append(data[shared:]).ids()).tobytes()
 
     def encoded(self, texts: Iterable[str | None], pattern: str = SPLIT_PATTERN) -> list[np.ndarray]:
         """Ids of each text, a few texts at a time so that their pieces fit in memory."""
@@ -184,7 +188,7 @@ class PieceIds(dict):
 
         def settle() -> None:
             self.learn(chain.from_iterable(waiting))
-            found.extend(np.fromiter(chain.from_iterable(map(self.__getitem__, w)), np.int32) for w in waiting)
+            found.extend(np.frombuffer(b"".join(map(self.__getitem__, w)), np.int32) for w in waiting)
             waiting.clear()
 
         for text in texts:
