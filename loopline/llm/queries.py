@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from loopline.llm.byte_bpe import Vocabulary, decoded_bytes, token_ids
 from loopline.llm.exact_duplicates import exact_duplicates
+from loopline.llm.importance_resampling import resampling_scores
 from loopline.llm.language_mixture import UNKNOWN, fit_languages, languages
 from loopline.llm.line_quality import fit_quality, quality_score
 from loopline.llm.near_duplicates import near_duplicates
 from loopline.llm.source_mixing import mixing_plan, with_repeats, word_count
+from loopline.llm.token_files import document_starts, read_token_files, write_token_files
 from loopline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from loopline.llm.url_reputation import judge_urls
 from loopline.llm.vector_codes import nearest
+from loopline.session import fresh_path
 from loopline.sources.tables import read_table
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
@@ -126,3 +129,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents, and the rank of the quarter drawn to resemble the benchmark's texts."""
+    return resampling_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def stored_token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, read them back, and describe each document.
+
+    ``tokenizer_file`` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = fresh_path(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path,
+                      tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    stored = read_token_files(spark, path).select("file", "doc_id", "offset", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return document_starts(stored.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
