@@ -39,14 +39,15 @@ IDS_PER_FRAME = 1 << 18
 # Compressed size at which a file is closed.
 FILE_BYTES = 32 << 20
 # A worker forgets its known words beyond this many.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_200_000
 
 # Numbers of the seekable zstandard format.
 SKIPPABLE_INDEX, SKIPPABLE_SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
-# A single space before a visible character always starts a new piece of byte-level BPE.
-_WORD_START = re.compile(r"(?= [!-~\w])")
+# Byte-level BPE never joins what lies on two sides of these places: a single space before a
+# visible character, and a letter or digit before common punctuation.
+_BORDER = re.compile(r"(?= [!-~\w])|(?<=[^\W_])(?=[,.\n])")
 _PIECE = regex.compile(SPLIT_PATTERN)
 
 
@@ -70,7 +71,7 @@ class WordIds(dict):
         """The ids of a text; strings of special tokens count as ordinary text."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, _WORD_START.split(text)))
+        return b"".join(map(self.__getitem__, _BORDER.split(text)))
 
 
 @lru_cache(maxsize=1)
