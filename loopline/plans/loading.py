@@ -2,15 +2,9 @@
 
 The ingest validates every element and the load's base time, quarantines
 rejected loads with their reason, and appends the accepted loads' rows to the
-day-split readings table in one write job.  It can be stopped at any moment
-and run again:
-
-* a ledger (a small Parquet table) records every load whose rows are fully
-  in the table; committed loads are skipped on the next run;
-* stored rows carry their ``load_id``, so a run that finds a load's rows in
-  the table but not in the ledger can tell a complete append (just record it)
-  from a partial one (rewrite the days it touched without it) before
-  appending again.
+day-split readings table as one version.  It can be stopped at any moment and
+run again: a ledger says which loads each write holds, and only loads of
+committed writes count as landed.
 
 Two load ids of one file are two loads, and both land.
 """
@@ -25,10 +19,11 @@ from pyspark.sql import functions as F
 
 from loopline.operators import ingest
 from loopline.operators.quality import best_per_time, with_broken_rules
-from loopline.schema import CHUNK_COLUMN, READING_COLUMNS
+from loopline.plans.refresh import refresh_rollup_per_load
 from loopline.session import fresh_path
 from loopline.sources import readings_table, tables
-from loopline.sources.paths import path_exists
+from loopline.sources.load_ledger import plan_loads
+from loopline.sources.table_versions import new_write
 
 log = logging.getLogger(__name__)
 
@@ -38,99 +33,40 @@ class IngestStopped(RuntimeError):
 
 
 def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, table: str,
-                 state_dir: str, on_step: Callable[[str], None] | None = None) -> DataFrame:
-    """Land every accepted load not yet committed; return (load_id, rows_written) for this run.
-
-    ``state_dir`` holds the ledger and the quarantine.  The ledger has one row
-    per load and state: 'started' is written just before a load's rows are
-    appended, 'committed' once they are in.  Only loads started but never
-    committed need a look at the table on the next run.  ``on_step`` is called
-    with a step name between the phases ('statuses', 'recovered', 'written',
-    'recorded') and may raise to simulate a stop.
+                 state_dir: str, on_step: Callable[[str], None] | None = None, write: str | None = None) -> DataFrame:
+    """Land every accepted load that has not landed yet; return (load_id, rows_written) for this run.
+
+    ``state_dir`` holds the ledger and the quarantine; one ingest at a time may
+    use it.  ``on_step`` is called with a step name between the phases
+    ('checked', 'planned', 'written', 'committed') and may raise to simulate a
+    stop.  ``write`` names the write that adds the rows.
     """
     step = on_step or (lambda name: None)
-    ledger, quarantine = f"{state_dir}/ledger", f"{state_dir}/quarantine"
+    write = write or new_write()
     elements = elements.persist()
     try:
-        return _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step)
+        statuses = ingest.load_status(elements, loads).persist()
+        rejected = ingest.rejected_loads(statuses)
+        if not rejected.isEmpty():
+            (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("load_id").parquet(f"{state_dir}/quarantine"))
+        step("checked")
+        sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
+        pending = plan_loads(statuses.where("accepted").join(sizes, "load_id"), table, f"{state_dir}/ledger", write)
+        statuses.unpersist()
+        step("planned")
+        if not pending.isEmpty():
+            rows = ingest.to_readings(elements.join(pending, "load_id", "left_semi"), loads, keep_load_id=True)
+            readings_table.write_readings(rows, table, write=write, before_commit=lambda: step("written"))
+        step("committed")
+        return pending.withColumnRenamed("rows", "rows_written")
     finally:
         elements.unpersist()
 
 
-def _ingest(spark, elements, loads, table, state_dir, ledger, quarantine, step) -> DataFrame:
-    statuses = ingest.load_status(elements, loads)
-    sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("elements"))
-    status_rows = statuses.join(sizes, "load_id").collect()
-    expected = {r["load_id"]: r["elements"] for r in status_rows if r["accepted"]}
-    if any(not r["accepted"] for r in status_rows):
-        (ingest.rejected_loads(statuses).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine))
-    step("checked")
-
-    started: set[int] = set()
-    committed: set[int] = set()
-    if expected and path_exists(spark, ledger):
-        ids = spark.createDataFrame([(i,) for i in expected], "load_id bigint")
-        for r in spark.read.parquet(ledger).join(ids, "load_id", "left_semi").collect():
-            (committed if r["state"] == "committed" else started).add(r["load_id"])
-    pending = sorted(set(expected) - committed)
-    recorded: list[tuple[int, int]] = []
-    if path_exists(spark, table):
-        readings_table.resume_interrupted_swap(spark, table, state_dir)
-    suspects = sorted(set(pending) & started)
-    if suspects and path_exists(spark, table):
-        sus = spark.createDataFrame([(i,) for i in suspects], "load_id bigint")
-        present = (spark.read.parquet(table).join(sus, "load_id", "left_semi").groupBy("load_id")
-                   .agg(F.count(F.lit(1)).alias("n")).collect())
-        complete = [(r["load_id"], r["n"]) for r in present if r["n"] == expected[r["load_id"]]]
-        partial = [r["load_id"] for r in present if r["n"] != expected[r["load_id"]]]
-        if partial:
-            _purge_loads(spark, table, state_dir, partial)
-        if complete:
-            _mark(spark, ledger, [c[0] for c in complete], "committed", [c[1] for c in complete])
-            recorded.extend(complete)
-        pending = sorted(set(pending) - {c[0] for c in complete})
-    step("recovered")
-
-    if pending:
-        _mark(spark, ledger, pending, "started", [expected[i] for i in pending])
-        pend = spark.createDataFrame([(i,) for i in pending], "load_id bigint")
-        todo = elements.join(pend, "load_id", "left_semi")
-        rows = ingest.to_readings(todo, loads, keep_load_id=True)
-        readings_table.write_readings(rows, table, extra_columns=["load_id"])
-        step("written")
-        _mark(spark, ledger, pending, "committed", [expected[i] for i in pending])
-        recorded.extend((i, expected[i]) for i in pending)
-        step("recorded")
-    return spark.createDataFrame(recorded, "load_id bigint, rows_written bigint")
-
-
-def _mark(spark: SparkSession, ledger: str, load_ids: list[int], state: str, rows: list[int]) -> None:
-    spark.createDataFrame([(i, state, n) for i, n in zip(load_ids, rows)],
-                          "load_id bigint, state string, rows bigint").write.mode("append").parquet(ledger)
-
-
-def _purge_loads(spark: SparkSession, table: str, state_dir: str, load_ids: list[int]) -> None:
-    """Rewrite the days holding rows of ``load_ids`` without those rows."""
-    bad = spark.createDataFrame([(i,) for i in load_ids], "load_id bigint")
-    stored = spark.read.parquet(table)
-    days = [r[CHUNK_COLUMN] for r in stored.join(bad, "load_id", "left_semi")
-            .select(CHUNK_COLUMN).distinct().collect()]
-    readings_table.replace_days(spark, table, days, state_dir, lambda rows: rows.join(bad, "load_id", "left_anti"))
-    left = (spark.read.parquet(table).where(F.col(CHUNK_COLUMN).isin(days))
-            .join(bad.withColumn("_bad", F.lit(True)), "load_id", "left").groupBy(CHUNK_COLUMN)
-            .agg(F.count("_bad").alias("bad"), F.count(F.lit(1)).alias("rows")).where("bad > 0").collect())
-    if any(r["bad"] < r["rows"] for r in left):
-        raise RuntimeError("the readings table changed while a partly written load was being removed; run again")
-    if left:  # days that held nothing else
-        readings_table.drop_chunks_on(spark, table, [r[CHUNK_COLUMN] for r in left])
-
-
 def stored_readings(spark: SparkSession, table: str) -> DataFrame:
     """The eight reading columns of an ingested table (empty if no load has landed)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], readings_table_schema())
-    return spark.read.parquet(table).select(*READING_COLUMNS)
+    return readings_table.read_readings(spark, table)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -175,8 +111,7 @@ def ingest_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = tables.load_files(spark, tables_dir)
     landed = ingest_loads(spark, tables.interval_elements(spark, tables_dir), loads, table, state)
     log.info("%d rows loaded", landed.agg(F.coalesce(F.sum("rows_written"), F.lit(0))).first()[0])
-    stored = (spark.read.parquet(table) if path_exists(spark, table)
-              else spark.createDataFrame([], f"{readings_table_schema()}, load_id bigint"))
+    stored = readings_table.stored_rows(spark, table)
     return (stored.groupBy("load_id", "detector_id")
             .agg(F.count(F.lit(1)).alias("rows_loaded"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
             .join(loads.select("load_id", "file_path"), "load_id")
@@ -206,11 +141,6 @@ def append_readings(spark: SparkSession, batch: DataFrame, table: str) -> DataFr
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
-def readings_table_schema() -> str:
-    return ("time timestamp, detector_id string, nVehContrib int, flow double, occupancy double, "
-            "speed double, length double, nVehEntered int")
-
-
 def rewrite_partitioned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the readings split by UTC day (by detector, newest first) and read them back."""
     table = fresh_path(spark, "readings")
@@ -225,7 +155,6 @@ def list_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def continuous_rollup_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply loads one by one, refreshing a stored 5-minute rollup; return the final rollup."""
-    from loopline.plans.refresh import refresh_rollup_per_load
     state = fresh_path(spark, "rollup-state")
     return refresh_rollup_per_load(spark, tables.interval_elements(spark, tables_dir),
                                    tables.load_files(spark, tables_dir), state)

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from loopline.functions.timeutil import time_shift
 from loopline.operators import ranges, rollup, series
-from loopline.session import work_dir
 from loopline.sources import readings_table
 
 
 def traffic_report(spark: SparkSession, table: str, lookback: str = "4 hours",
                    offset: str = "150 seconds", threshold_s: float = 10.0) -> DataFrame:
     """Compress ``table``'s pending chunks, then answer the four questions per detector."""
-    compressed = readings_table.compact_chunks(spark, table, f"{work_dir(spark)}/loopline")
+    compressed = readings_table.compact_chunks(spark, table)
     n_compressed = compressed.count()
     r = readings_table.read_readings(spark, table)
     trailing = readings_table.trailing_read(spark, table, lookback)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +20,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this package created earlier in the same run (staging copies only)."""
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in ``folder``; none if it doesn't exist."""
+    p, fs = _fs_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    p, fs = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole content at once; False if it exists already.
+
+    Of several callers that publish the same path one succeeds.  This needs a
+    file system whose rename is atomic and doesn't replace a file, like HDFS.
+    """
     p, fs = _fs_path(spark, path)
-    fs.delete(p, True)
+    fs.mkdirs(p.getParent())
+    draft = p.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+    if fs.getUri().getScheme() == "file":
+        # A local rename would replace the file; a second name for the draft can't.
+        name, final = draft.toUri().getPath(), p.toUri().getPath()
+        with open(name, "x", encoding="utf-8") as f:
+            f.write(text)
+        try:
+            os.link(name, final)
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(name)
+        return True
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if fs.rename(draft, p):
+        return True
+    fs.delete(draft, False)
+    return False

@@ -1,40 +1,34 @@
-"""The stored readings table: a Parquet dataset split into daily chunks.
+"""The stored readings table: Parquet files split by UTC day, read and written by version.
 
-Layout: ``<table>/chunk_date=YYYY-MM-DD/part-*.parquet``, where ``chunk_date``
-is the UTC day of ``time``.  A range read on ``time`` that also bounds
-``chunk_date`` skips whole days; times are written as microsecond timestamps,
-which carry min/max statistics, so row groups inside a day are skipped too.
+A day's rows are ordered by detector, then newest first.  A range read on
+``time`` also bounds ``chunk_date``, so whole days are skipped; times carry
+min/max statistics and compacted days a Bloom filter on ``detector_id``, so row
+groups are skipped too.
 
-Maintenance jobs:
-
-* ``write_readings`` -- append (or create) with the day split, every day's
-  rows ordered by detector, then newest first.
-* ``list_chunks`` -- one row per day: bounds, rows, detectors, first/last time.
-* ``compact_chunks`` -- rewrite chunks zstd-compressed in the same order.  A
-  chunk is compacted when all its files are zstd files; new appends are
-  snappy, so a day that receives new rows becomes a candidate again.  A rerun
-  with nothing new rewrites nothing.
-* ``drop_chunks`` -- remove whole days older than a retention period.
-
-All file removal is done by Spark's own overwrite of the chunks concerned.
+Every write, rewrite or removal of days is one new version of the table (see
+``table_versions``): appends and maintenance may run at the same time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopline.functions.timeutil import (MICROS_PER_DAY, day_start, duration_micros,
-                                         instant_micros, utc_day)
+from loopline.functions.timeutil import MICROS_PER_DAY, day_start, duration_micros, instant_micros, utc_day
 from loopline.schema import CHUNK_COLUMN, MAX_DETECTOR_ID_CHARS, READING_COLUMNS
-from loopline.sources.paths import path_exists, remove_own_folder
+from loopline.sources.table_versions import Part, commit, current_parts, new_write, read_parts, store_rows
 
-APPEND_CODEC = "snappy"
-COMPACT_CODEC = "zstd"
+READINGS = "readings"
+STORED_SCHEMA = ("time timestamp, detector_id string, nVehContrib int, flow double, occupancy double, "
+                 "speed double, length double, nVehEntered int, load_id long")
+APPENDED = {"compression": "snappy"}
+COMPACTED = {"compression": "zstd", "parquet.bloom.filter.enabled#detector_id": "true",
+             "parquet.bloom.filter.expected.ndv#detector_id": "100000"}
+CHANGED_DAYS = "chunk_date date, rows bigint"
 
 
 def with_chunk(df: DataFrame) -> DataFrame:
@@ -46,7 +40,7 @@ def checked(df: DataFrame) -> DataFrame:
     """Fail the whole job on a null time, a null detector id or an id over 50 characters.
 
     The check is an expression inside the write itself, so a bad row aborts the
-    job before its commit and nothing is added.
+    job before a version is published, and nothing is added.
     """
     bad = (F.col("time").isNull() | F.col("detector_id").isNull()
            | (F.char_length("detector_id") > MAX_DETECTOR_ID_CHARS))
@@ -62,53 +56,61 @@ def _layout(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _timestamp_settings(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+def _store(rows: DataFrame, table: str, write: str, options: dict[str, str]) -> list[Part]:
+    # Microsecond timestamps carry min/max statistics.
+    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    return store_rows(_layout(rows), table, READINGS, write, **options)
 
 
-def write_readings(df: DataFrame, table: str, mode: str = "append",
-                   codec: str = APPEND_CODEC, extra_columns: list[str] | None = None) -> int:
-    """Write readings into the day-split table as one job; return the rows written.
+def write_readings(df: DataFrame, table: str, mode: str = "append", write: str | None = None,
+                   before_commit: Callable[[], None] = lambda: None) -> int:
+    """Add readings to the table as a whole, or replace all of it (``overwrite``); return the rows written.
 
-    ``extra_columns`` (for example a load id for lineage) are stored after the
-    reading columns.  The row count is observed during the write itself.
+    A column load_id is stored if there is one.  ``write`` names the write, so a
+    caller can find out later whether it was committed.
     """
-    spark = df.sparkSession
-    _timestamp_settings(spark)
-    cols = READING_COLUMNS + list(extra_columns or [])
-    obs = Observation(f"written_{uuid.uuid4().hex[:8]}")
-    out = _layout(with_chunk(checked(df.select(*cols)))).observe(obs, F.count(F.lit(1)).alias("n"))
-    (out.write.mode(mode).option("compression", codec)
-     .partitionBy(CHUNK_COLUMN).parquet(table))
-    return int(obs.get["n"])
+    write = write or new_write()
+    columns = READING_COLUMNS + (["load_id"] if "load_id" in df.columns else [])
+    new = _store(with_chunk(checked(df.select(*columns))), table, write, APPENDED)
+    before_commit()
+    commit(df.sparkSession, table, write, lambda parts: [
+        *(p for p in parts if mode == "append" or p.kind != READINGS), *new])
+    return sum(p.rows for p in new)
+
+
+def reading_parts(spark: SparkSession, table: str) -> list[Part]:
+    return [p for p in current_parts(spark, table)[1] if p.kind == READINGS]
+
+
+def stored_rows(spark: SparkSession, table: str) -> DataFrame:
+    """All stored columns: the readings, load_id (null if unknown), write and chunk_date."""
+    return read_parts(spark, table, reading_parts(spark, table), STORED_SCHEMA)
 
 
 def read_readings(spark: SparkSession, table: str, with_chunk_date: bool = False) -> DataFrame:
-    """Read the day-split table back: the eight reading columns (plus ``chunk_date``)."""
-    df = spark.read.parquet(table)
-    return df.select(*READING_COLUMNS, *([CHUNK_COLUMN] if with_chunk_date else []))
+    """The eight reading columns (plus ``chunk_date``); empty if nothing was ever written."""
+    return stored_rows(spark, table).select(*READING_COLUMNS, *([CHUNK_COLUMN] if with_chunk_date else []))
 
 
 def range_read(spark: SparkSession, table: str, start: _dt.datetime | None = None,
                end: _dt.datetime | None = None) -> DataFrame:
     """Readings with ``start <= time <= end``, bounding ``chunk_date`` too so whole days are skipped."""
-    df = spark.read.parquet(table)
     cond: Column = F.lit(True)
     if start is not None:
         cond = cond & (F.col("time") >= F.lit(start)) & (
             F.col(CHUNK_COLUMN) >= F.lit(_utc_date(start)))
     if end is not None:
         cond = cond & (F.col("time") <= F.lit(end)) & (F.col(CHUNK_COLUMN) <= F.lit(_utc_date(end)))
-    return df.where(cond).select(*READING_COLUMNS)
+    return stored_rows(spark, table).where(cond).select(*READING_COLUMNS)
 
 
 def trailing_read(spark: SparkSession, table: str, lookback: str) -> DataFrame:
     """Readings of the ``lookback`` up to the newest one; only the days concerned are opened."""
-    newest_day = chunk_files(spark, table).agg(F.max(CHUNK_COLUMN)).first()[0]
-    days = spark.read.parquet(table)
-    newest = days.where(F.col(CHUNK_COLUMN) == F.lit(newest_day)).agg(F.unix_micros(F.max("time"))).first()[0]
+    parts = reading_parts(spark, table)
+    last_day = [p for p in parts if p.day == max(q.day for q in parts)]
+    newest = read_parts(spark, table, last_day, STORED_SCHEMA).agg(F.unix_micros(F.max("time"))).first()[0]
     if newest is None:
-        return days.where(F.lit(False)).select(*READING_COLUMNS)
+        return read_readings(spark, table)
     end = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
     return range_read(spark, table, end - _dt.timedelta(microseconds=duration_micros(lookback)), end)
 
@@ -130,146 +132,47 @@ def list_chunks(df: DataFrame) -> DataFrame:
                     "rows", "detectors", "min_time", "max_time"))
 
 
-def chunk_files(spark: SparkSession, table: str) -> DataFrame:
-    """Data files of the table with their chunk and size (file contents are not read)."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
-            .select("path", "length", F.regexp_extract("path", f".*/{CHUNK_COLUMN}=([^/]+)/", 1)
-                    .cast("date").alias(CHUNK_COLUMN)))
-
-
-def _aged(cutoff_us: int | None) -> Column:
-    if cutoff_us is None:
-        return F.lit(True)
-    chunk_end_us = (F.unix_date(F.col(CHUNK_COLUMN)).cast("long") + 1) * F.lit(MICROS_PER_DAY)
-    return chunk_end_us <= F.lit(cutoff_us)
-
-
-def _cutoff(as_of: _dt.datetime | str | None, older_than: str | None) -> int | None:
+def ended_by(part: Part, as_of: _dt.datetime | str | None, age: str | None) -> bool:
+    """Whether the part's day ended at or before ``as_of - age``; without ``as_of`` every day did."""
     if as_of is None:
-        return None
-    return instant_micros(as_of) - (duration_micros(older_than) if older_than else 0)
-
-
-def compaction_candidates(spark: SparkSession, table: str, as_of: _dt.datetime | str | None = None,
-                          older_than: str | None = None) -> list[_dt.date]:
-    """Days holding any file not yet zstd-compressed (and aged past the cutoff, if given)."""
-    files = chunk_files(spark, table)
-    pending = (files.where(_aged(_cutoff(as_of, older_than)))
-               .groupBy(CHUNK_COLUMN)
-               .agg(F.max((~F.col("path").endswith(f".{COMPACT_CODEC}.parquet")).cast("int"))
-                    .alias("pending"))
-               .where(F.col("pending") == 1))
-    return sorted(r[CHUNK_COLUMN] for r in pending.select(CHUNK_COLUMN).collect())
-
-
-def _chunk_filter(days: list[_dt.date]) -> Column:
-    return F.col(CHUNK_COLUMN).isin([F.lit(d) for d in days])
-
+        return True
+    end = ((part.date - _dt.date(1970, 1, 1)).days + 1) * MICROS_PER_DAY
+    return end <= instant_micros(as_of) - (duration_micros(age) if age else 0)
 
-LOG_SCHEMA = "table string, staging string, state string"
 
+def compact_chunks(spark: SparkSession, table: str, as_of: _dt.datetime | str | None = None,
+                   older_than: str | None = None, days_at_once: int = 92,
+                   before_commit: Callable[[], None] = lambda: None) -> DataFrame:
+    """Rewrite days compressed, by detector then newest first; return chunk_date and rows of each.
 
-def _order() -> list[Column]:
-    return [F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
-
-
-def _swap_log(staging_root: str) -> str:
-    return f"{staging_root.rstrip('/')}/swap-log"
-
-
-def _log(spark: SparkSession, log: str, table: str, staging: str, state: str) -> None:
-    spark.createDataFrame([(table, staging, state)], LOG_SCHEMA).write.mode("append").parquet(log)
-
-
-def _stage(spark: SparkSession, rows: DataFrame, staging_root: str) -> str:
-    """Write rows of some days compressed and in layout order to a new staging folder."""
-    _timestamp_settings(spark)
-    staging = f"{staging_root.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
-    (_layout(rows).write.mode("overwrite").option("compression", COMPACT_CODEC)
-     .partitionBy(CHUNK_COLUMN).parquet(staging))
-    return staging
-
-
-def _files_by_day(spark: SparkSession, table: str, days: list[_dt.date]) -> dict[_dt.date, list[str]]:
-    files = chunk_files(spark, table).where(_chunk_filter(days)).groupBy(CHUNK_COLUMN)
-    return {r[CHUNK_COLUMN]: r["paths"] for r in files.agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
-
-
-def replace_days(spark: SparkSession, table: str, days: list[_dt.date], staging_root: str,
-                 keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Rewrite the given days of ``table`` with the rows that ``keep`` leaves; return chunk_date and rows.
-
-    The new rows are staged first, and a log under ``staging_root`` records the
-    staged copy and the finished swap, so ``resume_interrupted_swap`` can put
-    back what a stop in between took away.  A day that gained or lost a file
-    while its copy was staged is left as it is, for a later run.  Only an append
-    that commits during the swap itself can still be lost: the last moments
-    of a rewrite need the table to themselves.
-    """
-    schema = "chunk_date date, rows bigint"
-    if not days:
-        return spark.createDataFrame([], schema)
-    log, before = _swap_log(staging_root), _files_by_day(spark, table, days)
-    staging = _stage(spark, keep(spark.read.parquet(table).where(_chunk_filter(days))), staging_root)
-    after = _files_by_day(spark, table, days)
-    staged = spark.read.schema(spark.read.parquet(table).schema).parquet(staging) \
-        .where(_chunk_filter([d for d in days if before.get(d) == after.get(d)]))
-    counts = staged.groupBy(CHUNK_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
-    if counts:
-        _log(spark, log, table, staging, "staged")
-        _swap(spark, staged, table)
-        _log(spark, log, table, staging, "swapped")
-    remove_own_folder(spark, staging)
-    return spark.createDataFrame([(r[CHUNK_COLUMN], r["rows"]) for r in counts], schema)
-
-
-def _swap(spark: SparkSession, staged: DataFrame, table: str) -> None:
-    (staged.sortWithinPartitions(*_order()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("compression", COMPACT_CODEC)
-     .partitionBy(CHUNK_COLUMN).parquet(table))
-
-
-def resume_interrupted_swap(spark: SparkSession, table: str, staging_root: str) -> list[_dt.date]:
-    """Restore days an interrupted rewrite removed but did not put back; return them.
-
-    A rewrite logs 'staged' once its staged copy is complete and 'swapped'
-    after the swap.  For a copy staged but never marked swapped, the days it
-    holds that are missing from the table are put back from it.  Days still in
-    the table are left alone: they hold either the compacted rows or the
-    original ones (perhaps with later appends), and a later run compacts them.
+    A day is due if any of its rows were appended since its last rewrite.  Rows
+    appended while it is rewritten stay beside the new files, and the day is due
+    again.  Every ``days_at_once`` days are published together, so a stopped run
+    loses at most that much work.
     """
-    log = _swap_log(staging_root)
-    if not path_exists(spark, log):
-        return []
-    entries = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("table") == F.lit(table)).collect()
-    unfinished = sorted({e["staging"] for e in entries if e["state"] == "staged"}
-                        - {e["staging"] for e in entries if e["state"] == "swapped"})
-    restored: list[_dt.date] = []
-    for staging in unfinished:
-        if path_exists(spark, staging):
-            present = {r[CHUNK_COLUMN] for r in chunk_files(spark, table).select(CHUNK_COLUMN)
-                       .distinct().collect()}
-            staged_days = {r[CHUNK_COLUMN] for r in chunk_files(spark, staging).select(CHUNK_COLUMN)
-                           .distinct().collect()}
-            missing = sorted(staged_days - present)
-            if missing:
-                _swap(spark, spark.read.parquet(staging).where(_chunk_filter(missing)), table)
-                restored.extend(missing)
-        _log(spark, log, table, staging, "swapped")
-    return restored
-
-
-def compact_chunks(spark: SparkSession, table: str, staging_root: str,
-                   as_of: _dt.datetime | str | None = None,
-                   older_than: str | None = None) -> DataFrame:
-    """Rewrite pending chunks zstd-compressed, by detector then newest first; rows unchanged.
-
-    A run first restores any day that an interrupted one left out.  Days that
-    receive rows meanwhile are left for the next run (see ``replace_days``).  Returns one row per chunk rewritten in
-    this run: ``chunk_date`` and ``rows``.
-    """
-    resume_interrupted_swap(spark, table, staging_root)
-    return replace_days(spark, table, compaction_candidates(spark, table, as_of, older_than), staging_root)
+    by_day: dict[str, list[Part]] = defaultdict(list)
+    for p in reading_parts(spark, table):
+        if ended_by(p, as_of, older_than):
+            by_day[p.day].append(p)
+    due = sorted(day for day, parts in by_day.items() if len(parts) > 1 or not parts[0].compacted)
+    done: list[Part] = []
+    for i in range(0, len(due), days_at_once):
+        old = {day: by_day[day] for day in due[i:i + days_at_once]}
+        rows = read_parts(spark, table, [p for parts in old.values() for p in parts], STORED_SCHEMA).drop("write")
+        write = new_write()
+        new = [Part(p.kind, p.day, p.write, p.rows, True) for p in _store(rows, table, write, COMPACTED)]
+        before_commit()
+        swapped: list[Part] = []
+
+        def swap(parts: list[Part]) -> list[Part]:
+            # A day that another rewrite changed meanwhile is left to it.
+            swapped[:] = [p for p in new if set(old[p.day]) <= set(parts)]
+            replaced = {q for p in swapped for q in old[p.day]}
+            return [*(p for p in parts if p not in replaced), *swapped]
+
+        commit(spark, table, write, swap)
+        done += swapped
+    return spark.createDataFrame([(p.date, p.rows) for p in done], CHANGED_DAYS)
 
 
 def drop_chunks(spark: SparkSession, table: str, as_of: _dt.datetime | str,
@@ -278,33 +181,14 @@ def drop_chunks(spark: SparkSession, table: str, as_of: _dt.datetime | str,
 
     Returns one row per day dropped in this run with the readings removed.
     """
-    cutoff = _cutoff(as_of, keep)
-    doomed = (spark.read.parquet(table).where(_aged(cutoff)).groupBy(CHUNK_COLUMN)
-              .agg(F.count(F.lit(1)).alias("rows")).collect())
-    schema = "chunk_date date, rows bigint"
-    if doomed:
-        drop_chunks_on(spark, table, [r[CHUNK_COLUMN] for r in doomed])
-    return spark.createDataFrame([(r[CHUNK_COLUMN], r["rows"]) for r in doomed], schema)
-
+    dropped: dict[_dt.date, int] = {}
 
-def drop_chunks_on(spark: SparkSession, table: str, days: list[_dt.date]) -> None:
-    """Empty the given days of the table.
+    def drop(parts: list[Part]) -> list[Part] | None:
+        dropped.clear()
+        old = [p for p in parts if p.kind == READINGS and ended_by(p, as_of, keep)]
+        for p in old:
+            dropped[p.date] = dropped.get(p.date, 0) + p.rows
+        return [p for p in parts if p not in old] if old else None
 
-    The table is registered for this call in the session catalog and each day
-    is overwritten by a static-partition ``INSERT OVERWRITE`` with no rows,
-    which makes Spark remove that day's folder.
-    """
-    data = spark.read.parquet(table)
-    fields = [f for f in data.schema.fields if f.name != CHUNK_COLUMN]
-    name = f"loopline_chunks_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}, {CHUNK_COLUMN} date) USING parquet "
-              f"PARTITIONED BY ({CHUNK_COLUMN}) LOCATION '{table}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-        for d in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({CHUNK_COLUMN} = DATE'{d}') "
-                      f"SELECT * FROM (SELECT {nothing}) WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    commit(spark, table, new_write(), drop)
+    return spark.createDataFrame(sorted(dropped.items()), CHANGED_DAYS)

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loopline.operators import ingest
-from loopline.plans import loading
-from loopline.schema import RAW_ATTRIBUTES, READINGS_SCHEMA
+from loopline.operators import rollup
+from loopline.plans import loading, upkeep
+from loopline.schema import READINGS_SCHEMA
 from loopline.sources import readings_table as RT
+from loopline.sources import table_versions
 from tests.tables import reading
 
 JAN = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+AS_OF = "2024-01-31T00:00:00+00:00"
 
 
 def daily_rows(days=30, per_day=3):
@@ -34,7 +37,7 @@ def _rows(spark, path):
 
 
 def test_write_splits_by_day_and_sorts(spark, table):
-    days = sorted(d for d in os.listdir(table) if d.startswith("chunk_date="))
+    days = sorted(d.name for d in Path(table).glob("readings/write=*/chunk_date=*"))
     assert len(days) == 30 and days[0] == "chunk_date=2024-01-01"
     back = RT.read_readings(spark, table, with_chunk_date=True)
     assert back.where(F.col("chunk_date") != F.to_date(F.col("time"))).count() == 0
@@ -53,20 +56,18 @@ def test_list_chunks(spark, table):
 
 def test_compaction_is_repeatable_and_keeps_rows(spark, table, tmp_path):
     before = _rows(spark, table)
-    done = RT.compact_chunks(spark, table, str(tmp_path / "stage"),
-                             as_of="2024-01-31T00:00:00+00:00", older_than="7 days")
+    done = RT.compact_chunks(spark, table, as_of="2024-01-31T00:00:00+00:00", older_than="7 days", days_at_once=10)
     days = sorted(r.chunk_date for r in done.collect())
     assert days == [dt.date(2024, 1, d) for d in range(1, 24)]
     assert _rows(spark, table) == before
-    again = RT.compact_chunks(spark, table, str(tmp_path / "stage"),
-                              as_of="2024-01-31T00:00:00+00:00", older_than="7 days")
+    again = RT.compact_chunks(spark, table, as_of="2024-01-31T00:00:00+00:00", older_than="7 days")
     assert again.count() == 0
-    files = os.listdir(os.path.join(table, "chunk_date=2024-01-05"))
-    assert all(f.endswith(".zstd.parquet") for f in files if f.endswith(".parquet"))
-    rest = RT.compact_chunks(spark, table, str(tmp_path / "stage"))
+    files = [f for f in RT.stored_rows(spark, table).where("chunk_date = '2024-01-05'").inputFiles() if "2024-01-05" in f]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    rest = RT.compact_chunks(spark, table)
     assert rest.count() == 7
     RT.write_readings(spark.createDataFrame([daily_rows(1)[0]], READINGS_SCHEMA), table)
-    assert [r.chunk_date for r in RT.compact_chunks(spark, table, str(tmp_path / "stage")).collect()] == [
+    assert [r.chunk_date for r in RT.compact_chunks(spark, table).collect()] == [
         dt.date(2024, 1, 1)]
     assert len(_rows(spark, table)) == len(before) + 1
 
@@ -131,7 +132,7 @@ def test_ingest_lands_accepted_loads_once(spark, raw, tmp_path):
     assert loading.stored_readings(spark, table).count() == 5
 
 
-@pytest.mark.parametrize("stop_at", ["checked", "recovered", "written", "recorded"])
+@pytest.mark.parametrize("stop_at", ["checked", "planned", "written", "committed"])
 def test_ingest_restart_after_stop(spark, raw, tmp_path, stop_at):
     elements, loads = raw
     table, state = str(tmp_path / "t"), str(tmp_path / "s")
@@ -146,20 +147,6 @@ def test_ingest_restart_after_stop(spark, raw, tmp_path, stop_at):
     assert loading.stored_readings(spark, table).count() == 5
 
 
-def test_partial_load_is_purged(spark, raw, tmp_path):
-    elements, loads = raw
-    table, state = str(tmp_path / "t"), str(tmp_path / "s")
-    # A stop half-way through a commit: load 10 was marked started, and only one
-    # of its two rows reached the table.
-    from loopline.operators import ingest
-    loading._mark(spark, f"{state}/ledger", [10], "started", [2])
-    half = ingest.to_readings(elements.where("element_id = 1"), loads, keep_load_id=True)
-    RT.write_readings(half, table, extra_columns=["load_id"])
-    loading.ingest_loads(spark, elements, loads, table, state)
-    got = sorted((r.detector_id, r.load_id) for r in spark.read.parquet(table).collect())
-    assert got == [("a", 10), ("a", 11), ("b", 10), ("b", 11), ("c", 14)]
-
-
 def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
     from loopline.operators import ingest, rollup
     from loopline.plans import refresh
@@ -176,62 +163,107 @@ def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, full.collect()))
 
 
-def test_compaction_resumes_an_interrupted_swap(spark, table, tmp_path):
+def test_rewrite_stopped_before_its_version_changes_nothing(spark, table):
     before = _rows(spark, table)
-    stage_root = str(tmp_path / "stage")
-    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
-    # An earlier run staged two days, and its swap removed 2 January before it stopped.
-    staging = RT._stage(spark, spark.read.parquet(table).where(RT._chunk_filter(days)), stage_root)
-    RT._log(spark, RT._swap_log(stage_root), table, staging, "staged")
-    RT.drop_chunks_on(spark, table, [dt.date(2024, 1, 2)])
-    assert len(_rows(spark, table)) == len(before) - 3
-    assert RT.resume_interrupted_swap(spark, table, stage_root) == [dt.date(2024, 1, 2)]
-    assert _rows(spark, table) == before
-    assert RT.resume_interrupted_swap(spark, table, stage_root) == []
-    done = RT.compact_chunks(spark, table, stage_root)
-    assert done.count() == 29 and _rows(spark, table) == before
 
+    def stop():
+        raise loading.IngestStopped
+    for job in (lambda: RT.compact_chunks(spark, table, before_commit=stop),
+                lambda: upkeep.downsample_expired(spark, table, AS_OF, "7 days", stop),
+                lambda: RT.write_readings(spark.createDataFrame(daily_rows(2), READINGS_SCHEMA), table, before_commit=stop)):
+        with pytest.raises(loading.IngestStopped):
+            job()
+        assert _rows(spark, table) == before
+    assert RT.compact_chunks(spark, table).count() == 30 and _rows(spark, table) == before
+    assert len(table_versions.unused_folders(spark, table)) == 30
 
-def test_compaction_keeps_rows_appended_meanwhile(spark, table, tmp_path, monkeypatch):
-    before, stage = _rows(spark, table), RT._stage
-    extra = RT.read_readings(spark, table).orderBy("time").limit(1).checkpoint()
-
-    def stage_then_append(*args):
-        staging = stage(*args)
-        RT.write_readings(extra, table)
-        return staging
-
-    monkeypatch.setattr(RT, "_stage", stage_then_append)
-    first = RT.compact_chunks(spark, table, str(tmp_path / "stage")).count()
-    assert len(_rows(spark, table)) == len(before) + 1
-    monkeypatch.undo()
-    assert RT.compact_chunks(spark, table, str(tmp_path / "stage")).count() == 1 and first > 1
-    assert len(_rows(spark, table)) == len(before) + 1
 
+def test_rewrites_keep_rows_appended_meanwhile(spark, table):
+    before = _rows(spark, table)
+    extra = spark.createDataFrame(daily_rows(1), READINGS_SCHEMA)
+    done = RT.compact_chunks(spark, table, before_commit=lambda: RT.write_readings(extra, table))
+    assert done.count() == 30 and len(_rows(spark, table)) == len(before) + 3
+    assert [r.chunk_date for r in RT.compact_chunks(spark, table).collect()] == [dt.date(2024, 1, 1)]
+    # The appended rows of an expired day wait for the next run.
+    rolled = upkeep.downsample_expired(spark, table, AS_OF, "7 days", lambda: RT.write_readings(extra, table))
+    assert rolled.agg(F.sum("readings")).first()[0] == 23 * 3 + 3 and len(_rows(spark, table)) == 7 * 3 + 3
+    rolled = upkeep.downsample_expired(spark, table, AS_OF, "7 days")
+    assert rolled.agg(F.sum("readings")).first()[0] == 23 * 3 + 6 and len(_rows(spark, table)) == 7 * 3
+
+
+def test_concurrent_writers_lose_nothing(spark, table):
+    before = len(_rows(spark, table))
+    extra = spark.createDataFrame(daily_rows(3), READINGS_SCHEMA)
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [pool.submit(RT.write_readings, extra, table) for _ in range(5)]
+        jobs += [pool.submit(RT.compact_chunks, spark, table, days_at_once=7) for _ in range(2)]
+        for job in jobs:
+            job.result()
+    assert len(_rows(spark, table)) == before + 5 * 9
+
+
+def test_expired_days_become_their_rollup(spark, table):
+    readings = RT.read_readings(spark, table).checkpoint()
+    late = spark.createDataFrame([(JAN + dt.timedelta(minutes=1), "d0", 1, None, 0.0, 1.0, 0.0, None),
+                                  (JAN + dt.timedelta(minutes=6), "new", 1, 7.5, 0.0, 1.0, 0.0, 2)], READINGS_SCHEMA)
+    upkeep.downsample_expired(spark, table, AS_OF, "7 days")
+    RT.write_readings(late, table)
+    got = upkeep.downsample_expired(spark, table, AS_OF, "7 days")
+    old = readings.unionByName(late).where("time < '2024-01-24'")
+    want = rollup.downsample(old).join(rollup.assign_bucket(old).groupBy("bucket", "detector_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count("flow").alias("flows")), ["bucket", "detector_id"]).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, RT.read_readings(spark, table).collect())) == sorted(map(tuple, readings.where("time >= '2024-01-24'").collect()))
+    version = table_versions.current_parts(spark, table)
+    upkeep.downsample_expired(spark, table, AS_OF, "7 days")
+    assert table_versions.current_parts(spark, table) == version
+
+
+@pytest.mark.parametrize("stop_at", [None, "planned", "written", "rolled up", "expired", "compressed"])
+def test_nightly_run_ends_alike_wherever_it_stops(spark, raw, tmp_path, stop_at):
+    elements, loads = raw
+    table, state = str(tmp_path / "t"), str(tmp_path / "s")
+    start = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    first = [(start + dt.timedelta(days=d, hours=1), "a", 1, 1.0, 0.0, 1.0, 0.0, 1) for d in (-9, 0, 5, 30)]
+    RT.write_readings(spark.createDataFrame(first, READINGS_SCHEMA), table)
 
-def test_purge_stopped_inside_its_swap_loses_no_committed_row(spark, tmp_path, monkeypatch):
-    table, state = str(tmp_path / "readings"), str(tmp_path / "state")
-    loads = spark.sql("select id as load_id, string(id) as file_path, timestamp'2024-01-02 00:00:00' as base_time from range(2)")
-    elements = spark.createDataFrame(
-        [(10 * load + i, load, i, str(i * 60.0), "d") for load in (0, 1) for i in range(2)],
-        "element_id long, load_id long, seq int, _begin string, _id string")
-    for name in RAW_ATTRIBUTES:
-        if name not in elements.columns:
-            elements = elements.withColumn(name, F.lit(None).cast("string"))
-    loading.ingest_loads(spark, elements.where("load_id = 0"), loads, table, state)
-    # The second load was started, and one of its two rows arrived, before a stop.
-    loading._mark(spark, f"{state}/ledger", [1], "started", [2])
-    part = ingest.to_readings(elements.where("load_id = 1 and seq = 0"), loads, keep_load_id=True)
-    RT.write_readings(part, table, extra_columns=["load_id"])
-
-    def stop_halfway(spark, staged, table):
-        RT.drop_chunks_on(spark, table, [dt.date(2024, 1, 2)])
-        raise loading.IngestStopped
+    def hook(step):
+        if step == stop_at:
+            raise loading.IngestStopped(step)
 
-    monkeypatch.setattr(RT, "_swap", stop_halfway)
-    with pytest.raises(loading.IngestStopped):
-        loading.ingest_loads(spark, elements, loads, table, state)
-    monkeypatch.undo()
-    loading.ingest_loads(spark, elements, loads, table, state)
-    counts = spark.read.parquet(table).groupBy("load_id").count().collect()
-    assert {r["load_id"]: r["count"] for r in counts} == {0: 2, 1: 2}
+    def run(on_step):
+        return upkeep.nightly_run(spark, table, elements, loads, state, "2024-03-03T00:00:00+00:00", on_step=on_step)
+    if stop_at:
+        with pytest.raises(loading.IngestStopped):
+            run(hook)
+    days = {str(r.chunk_date): tuple(r)[1:] for r in run(lambda step: None).collect()}
+    landed = stop_at in (None, "planned", "written")
+    assert days == {"2024-01-23": ("expired", 1, 0, 1), "2024-02-01": ("expired", 5, 4 * landed, 3),
+                    "2024-02-02": ("compacted", 1, int(landed), 0), "2024-02-06": ("compacted", 1, 0, 0),
+                    "2024-03-02": ("open", 1, 0, 0)}
+    version = table_versions.current_parts(spark, table)
+    again = {str(r.chunk_date): tuple(r)[1:] for r in run(lambda step: None).collect()}
+    assert again == {day: (state, n, 0, rows) for day, (state, n, _, rows) in days.items()}
+    assert table_versions.current_parts(spark, table) == version
+
+
+def test_rare_detector_skips_row_groups(spark, tmp_path):
+    """Compacted days answer 'not here' for a detector from their Bloom filters."""
+    table = str(tmp_path / "readings")
+    rows = spark.range(20000).select(F.timestamp_seconds(F.lit(1704067200) + F.col("id") % 3000).alias("time"),
+                                     F.format_string("d%04d", F.col("id") % 500 * 2).alias("detector_id"),
+                                     *[F.lit(1).cast(READINGS_SCHEMA[c].dataType).alias(c) for c in READINGS_SCHEMA.names[2:]])
+    RT.write_readings(rows, table)
+    RT.compact_chunks(spark, table)
+    scanned = RT.read_readings(spark, table).where("detector_id = 'd0501'")  # between two ids, so only the filter can tell
+    scanned.collect()
+    metrics = {}
+
+    def scans(plan):
+        if "FileSourceScan" in plan.getClass().getSimpleName():
+            metrics["rows"] = plan.metrics().apply("numOutputRows").value()
+        for i in range(plan.children().size()):
+            scans(plan.children().apply(i))
+    plan = scanned._jdf.queryExecution().executedPlan()
+    scans(plan.executedPlan() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan)
+    assert metrics == {"rows": 0}

@@ -60,6 +60,37 @@ def test_rollup_drops_rows_of_buckets_closed_by_the_watermark(spark, tmp_path, p
     assert got == {
         (naive(0), "a"): (60.0, 2), (naive(30), "a"): (60.0, 2), (naive(0), "b"): (60.0, 1),
         (naive(20), "a"): (120.0, 1), (naive(40), "b"): (60.0, 1)}
+    late = sorted((row.detector_id, row.time, row.watermark) for row in live.late_readings(spark, state).collect())
+    assert late == [("a", naive(5), naive(20)), ("a", naive(16), naive(20)),
+                    ("b", naive(25), naive(30)), ("b", naive(29.5), naive(30))]
+    # The watermark ends at 10:30: earlier buckets were written once and left the state.
+    closed = [(row.bucket, row.detector_id) for row in live.closed_buckets(spark, state).collect()]
+    assert sorted(closed) == [(naive(0), "a"), (naive(0), "b"), (naive(20), "a")]
+
+
+def test_rollup_stream_goes_on_after_a_stop_with_level_state(spark, tmp_path, monkeypatch):
+    src = arrivals(spark, str(tmp_path), [[r("a", 20 * i), r("b", 20 * i + 1), r("a", 20 * i - 40)] for i in range(7)])
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    keep_state, calls = live._keep_state, []
+
+    def stop_once(rows, state_dir, batch_id):
+        keep_state(rows, state_dir, batch_id)
+        calls.append(batch_id)
+        if batch_id == 3 and calls.count(3) == 1:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(live, "_keep_state", stop_once)
+    with pytest.raises(Exception):
+        live.five_minute_rollup_stream(live.arriving_readings(spark, src, 1), state, ckpt).awaitTermination()
+    live.five_minute_rollup_stream(live.arriving_readings(spark, src, 1), state, ckpt).awaitTermination()
+    assert calls == [0, 1, 2, 3, 3, 4, 5, 6]
+    naive = lambda m: minute(m).replace(tzinfo=None)
+    rows = sorted((row.detector_id, row.bucket, row.total_vehicles, row.final) for row in live.rollup_view(spark, state).collect())
+    # The watermark ends at 11:51; the first arrival has no watermark, so its 9:20 reading counts.
+    assert rows == sorted([("a", naive(-40), 1, True)] + [(d, naive(20 * i), 1, 20 * i + 5 <= 111) for i in range(7) for d in "ab"])
+    assert live.late_readings(spark, state).count() == 6
+    kept = [spark.read.parquet(f"{state}/state-{i}").count() for i in (0, 1)]
+    assert max(kept) == 2
 
 
 @pytest.mark.parametrize("per_batch", [1, 3])
@@ -78,9 +109,9 @@ def test_gap_alerts_ignore_late_rows(spark, tmp_path, per_batch):
 
 def test_latest_reading_stream_keeps_newest(spark, tmp_path):
     src = arrivals(spark, str(tmp_path), LOADS)
-    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    live.latest_reading_stream(live.arriving_readings(spark, src, 1), log, ckpt).awaitTermination()
-    got = {row.detector_id: row.time for row in live.latest_versions(spark, log, ["detector_id"]).collect()}
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    live.latest_reading_stream(live.arriving_readings(spark, src, 1), state, ckpt).awaitTermination()
+    got = {row.detector_id: row.time for row in live.latest_readings(spark, state).collect()}
     assert got == {"a": minute(31).replace(tzinfo=None), "b": minute(40).replace(tzinfo=None)}
 
 
