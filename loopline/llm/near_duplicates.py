@@ -1,29 +1,31 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
 Documents are sets of five-word shingles.  Each set gets a signature of minimum
-hashes, and a document is posted under every (coordinate, value) pair it holds.
-Two sets of similarity 0.75 agree on three quarters of the coordinates on
-average; a pair counts as a candidate if it agrees on at least ``LEAST_MATCHES``.
+hashes, and is posted under every (coordinate, value) pair it holds.  Two sets of
+similarity 0.75 agree on three quarters of the coordinates on average; a pair is
+a candidate if it agrees on at least ``LEAST_MATCHES``.
 
-Posting lists are merged with prefixes and skips: pairs that no other document
-holds are dropped, and the rest are ordered by list length.  Candidates with T
-matches must meet in the prefix that leaves out each document's T - 1 longest
-lists, so lists of frequent passages are skipped, not joined.
+Posting lists are merged with prefixes and skips: pairs that no other set holds
+are dropped, and the rest are ordered by list length.  Candidates with T matches
+must meet in the prefix that leaves out each set's T - 1 longest lists, so lists
+of frequent passages are skipped, not joined.  Sets that meet on a list have all
+their coordinates compared, the skipped ones included, and the matches counted.
 
-Documents that meet on a list form neighbourhoods.  A neighbourhood's texts are
-brought together once, in parts of bounded size, and every pair of parts is
-compared on the full shingle sets.  A comparison returns only the links that
-connect something new, so a group of copies gives one row per copy, not per pair.
+Only sets connected by candidate pairs have their texts fetched, in parts of
+bounded size, and each candidate pair is confirmed on the full shingle sets.  A
+comparison returns only links that connect something new, so a group of copies
+gives one row per copy, not per pair.
 
 Defined results for odd input: null, empty and wordless texts have no shingles
 and no links; shorter texts are one shingle; equal sets are always linked; texts
-are read whole; rows that repeat an id count as one document; an empty table
-gives an empty result.  Other columns are ignored.
+are read whole; other texts under a repeated id are documents of their own; a
+null id is the smallest only if a group has no other; an empty table gives an
+empty result.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ COORDINATES = 64
 # A pair of similarity 0.75 agrees on fewer coordinates than this with a probability below one in a million.
 LEAST_MATCHES = 30
 KEPT_WORDS = 400_000
-# Shingles of the documents that one part of a neighbourhood brings together, about.
+# What one part of a group brings together, about: signatures to count matches, shingles to confirm links.
+PART_SIGNATURES = 8_000
 PART_SHINGLES = 1_000_000
 # Ids sent to every executor at once, at most; beyond it texts are selected by a shuffled join.
 BROADCAST_IDS = 2_000_000
@@ -96,31 +99,46 @@ def sketched(text: Column) -> Column:
     return sketch(text)
 
 
-def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions whose sets are similar, as many as it takes to connect all that are."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    place = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    holders, length = owner[np.argsort(place, kind="stable")], np.bincount(place)
-    start, own = np.cumsum(length) - length, np.cumsum(sizes) - sizes
-    group, links = np.arange(len(sets)), []
-    # Sets that share most with others come first: they connect the most.
-    for i in np.argsort(-np.add.reduceat(length[place], own), kind="stable"):
-        mine = place[own[i]:own[i] + sizes[i]]
-        mine = mine[np.argsort(length[mine], kind="stable")]
-        # A partner holds one of any that remain when the most it could miss are set aside.
-        prefix = mine[:sizes[i] - -(-percent * sizes[i] // 100) + 1]
-        met = np.unique(_gathered(holders, start[prefix], length[prefix]))
-        met = met[group[met] != group[i]]
-        if len(met):
-            both = np.bincount(_gathered(holders, start[mine], length[mine]), minlength=len(sets))[met]
-            for j in met[100 * both >= percent * (sizes[i] + sizes[met] - both)]:
-                if group[j] != group[i]:
-                    group[group == group[j]] = group[i]
-                    links.append((int(i), int(j)))
+def connecting_links(signatures: np.ndarray, confirmed: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Pairs of rows that agree on enough coordinates, as many as it takes to connect all that do.
+
+    ``confirmed`` says of a row and its candidates which of them are linked indeed.
+    Every row is compared with those that no link has reached yet.
+    """
+    left, values, links = np.arange(len(signatures)), np.ascontiguousarray(signatures.T), []
+    while len(left):
+        reached, left, values = [int(left[0])], left[1:], values[:, 1:]
+        while reached and len(left):
+            i = reached.pop()
+            matches = (values == signatures[i][:, None]).sum(axis=0, dtype=np.uint8)
+            near = np.flatnonzero(matches >= LEAST_MATCHES)
+            if confirmed and len(near):
+                near = near[confirmed(i, left[near])]
+            if len(near):
+                found = left[near].tolist()
+                links += [(i, j) for j in found]
+                reached += found
+                left, values = np.delete(left, near), np.delete(values, near, axis=1)
     return links
 
 
+def similarity_test(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For ``connecting_links``: which candidates share at least ``percent`` of all shingles with a row."""
+    sizes = np.array([len(s) for s in sets])
+    places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    start, held = np.cumsum(sizes) - sizes, np.zeros(len(places), bool)
+
+    def confirmed(i: int, candidates: np.ndarray) -> np.ndarray:
+        mine = places[start[i]:start[i] + sizes[i]]
+        held[mine] = True
+        shared = held[_gathered(places, start[candidates], sizes[candidates])]
+        both = np.add.reduceat(shared, np.cumsum(sizes[candidates]) - sizes[candidates], dtype=np.int64)
+        held[mine] = False
+        return 100 * both >= percent * (sizes[i] + sizes[candidates] - both)
+
+    return confirmed
+
+
 def _gathered(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The slices values[start:start + length], one after another."""
     shift = np.repeat(start - (np.cumsum(length) - length), length)
@@ -128,59 +146,102 @@ def _gathered(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
 
 
 def prefix_posts(signatures: DataFrame) -> DataFrame:
-    """Post (post, doc) for the prefix of every document that can have a partner at all."""
-    posts = signatures.select("doc", F.explode("posts").alias("post"))
+    """Post (post, content) for the prefix of every set that can have a partner at all."""
+    posts = signatures.select("content", F.explode("posts").alias("post"))
     lists = posts.groupBy("post").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    held = posts.join(lists, "post").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("size", "post"))).alias("held"))
+    held = posts.join(lists, "post").groupBy("content").agg(F.sort_array(F.collect_list(F.struct("size", "post"))).alias("held"))
     return held.where(F.size("held") >= LEAST_MATCHES) \
-        .select("doc", F.explode(F.slice("held", 1, F.size("held") - (LEAST_MATCHES - 1))).alias("p")) \
-        .select("doc", "p.post")
+        .select("content", F.explode(F.slice("held", 1, F.size("held") - (LEAST_MATCHES - 1))).alias("p")) \
+        .select("content", "p.post")
 
 
-def similar_pairs(texts: DataFrame, signatures: DataFrame, percent: int = 75) -> DataFrame:
-    """Confirmed links (a, b) between distinct sets, enough to connect all that are connected.
+def in_parts(groups: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """Add ``tile`` to the members (content, component) of groups, so every two members share one.
 
-    ``texts`` has doc and text, ``signatures`` has doc, n_shingles and posts, one row per set.
+    A group of more than ``limit`` in weight is dealt into parts.  One part is a tile
+    of its own; of several, each makes a tile with each other one.
     """
-    posts = prefix_posts(signatures).checkpoint()
-    firsts = posts.groupBy("post").agg(F.min("doc").alias("first"))
-    met = components(posts.join(firsts, "post").select(F.col("doc").alias("a"), F.col("first").alias("b"))) \
-        .join(signatures.select(F.col("doc").alias("node"), "n_shingles"), "node").checkpoint()
-    parts = met.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    # One part is compared with itself; of several, each with each other one.
+    parts = groups.groupBy("component").agg(F.ceil(F.sum(weight) / limit).alias("parts"))
+    part = F.pmod(F.xxhash64("content"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (F.col("parts") == 1) | (k != part))
-    tiles = met.join(parts, "component").select(F.col("node").alias("doc"), "component", F.explode(
+    return groups.join(parts, "component").select("content", "component", "posts", F.explode(
         F.transform(others, lambda k: F.struct(F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))).alias("tile"))
-    ids = met.select(F.col("node").alias("doc"))
-    ids = F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
-    def link(group: pa.Table) -> pa.Table:
-        hashes, docs = WordHashes(), group["doc"].to_pylist()
-        found = new_links([shingle_set(t.as_py(), hashes) for t in group["text"]], percent)
-        return pa.table({"a": pa.array([docs[i] for i, _ in found], pa.int64()),
-                         "b": pa.array([docs[j] for _, j in found], pa.int64())})
 
-    return texts.join(ids, "doc", "left_semi").join(tiles, "doc").groupBy("component", "tile").applyInArrow(
-        link, "a long, b long")
+def _signatures(group: pa.Table) -> np.ndarray:
+    return group["posts"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES).astype(np.uint32)
+
+
+def _links(group: pa.Table, links: list[tuple[int, int]]) -> pa.Table:
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({name: group["content"].take(pa.array(rows, pa.int64())) for name, rows in (("a", a), ("b", b))})
+
+
+def candidate_groups(signatures: DataFrame) -> DataFrame:
+    """Sets connected by candidate pairs, (content, component); matches are counted before any text is read."""
+    posts = prefix_posts(signatures).checkpoint()
+    firsts = posts.groupBy("post").agg(F.min("content").alias("first"))
+    met = components(posts.join(firsts, "post").select(F.col("content").alias("a"), F.col("first").alias("b")))
+    members = met.withColumnRenamed("node", "content").join(signatures.select("content", "posts"), "content")
+
+    def count(group: pa.Table) -> pa.Table:
+        return _links(group, connecting_links(_signatures(group)))
+
+    return components(in_parts(members, F.lit(1), PART_SIGNATURES).groupBy("component", "tile").applyInArrow(
+        count, "a binary, b binary")).withColumnRenamed("node", "content")
+
+
+def similar_sets(texts: DataFrame, signatures: DataFrame, percent: int = 75) -> DataFrame:
+    """Confirmed links (a, b) between distinct sets, enough to connect all that are connected.
+
+    ``texts`` has doc, text_key and text; ``signatures`` has one row per set:
+    content, doc and text_key of a text that has it, n_shingles and posts.
+    """
+    groups = candidate_groups(signatures).join(signatures, "content").checkpoint()
+    tiles = in_parts(groups, F.col("n_shingles"), PART_SHINGLES)
+    wanted = groups.select(F.col("doc").alias("of"), F.col("text_key").alias("of_key"), "content")
+    wanted = F.broadcast(wanted) if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else wanted
+
+    def link(group: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        sets = [shingle_set(t.as_py(), hashes) for t in group["text"]]
+        return _links(group, connecting_links(_signatures(group), similarity_test(sets, percent)))
+
+    # Rows that repeat a document bring its text once.
+    chosen = texts.join(wanted, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key"))) \
+        .select("content", "text").dropDuplicates(["content"])
+    return chosen.join(tiles, "content").groupBy("component", "tile").applyInArrow(link, "a binary, b binary")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
+    """One row per document: doc, text_key, n_shingles, and the first (doc, text_key) of its group."""
+    texts = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    sketches = texts.select("doc", "text_key", sketched(F.col("text")).alias("s")).select("doc", "text_key", "s.*").checkpoint()
+    place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_key")
+    sets = sketches.where("content is not null").groupBy("content").agg(F.min(place).alias("first"))
+    signatures = sketches.join(sets.select("content", "first.doc", "first.text_key").withColumnsRenamed({"doc": "d", "text_key": "k", "content": "c"}),
+                               (F.col("content") == F.col("c")) & F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k"))) \
+        .select("content", "doc", "text_key", "n_shingles", "posts").dropDuplicates(["content"]).checkpoint()
+    found = components(similar_sets(texts, signatures, percent))
+    classes = sets.join(found.withColumnRenamed("node", "content"), "content", "left") \
+        .select("content", "first", F.coalesce("component", "content").alias("component")).checkpoint()
+    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    classes = classes.select("content", "component").join(firsts, "component").select("content", "first")
+    return sketches.select("doc", "text_key", "n_shingles", "content").join(classes, "content", "left") \
+        .select("doc", "text_key", "n_shingles", F.coalesce("first", place).alias("first"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable over links), kept."""
-    texts = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    sketches = texts.select("doc", sketched(F.col("text")).alias("s")).select("doc", "s.*").checkpoint()
-    sets = sketches.where("content is not null").groupBy("content").agg(F.min("doc").alias("first"))
-    signatures = sketches.join(sets.select("content", F.col("first").alias("doc")), ["content", "doc"]) \
-        .select("doc", "n_shingles", "posts").dropDuplicates(["doc"]).checkpoint()
-    found = components(similar_pairs(texts, signatures, percent))
-    classes = sets.join(found.withColumnRenamed("node", "first"), "first", "left") \
-        .select("content", F.coalesce("component", "first").alias("component"))
-    return sketches.select("doc", "n_shingles", "content").join(classes, "content", "left").select(
-        F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component", "doc").alias("component_id")) \
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    first = F.col("first")
+    return _grouped(docs, doc_id, text, percent).select(
+        F.col("doc").alias("doc_id"), "n_shingles", first["doc"].alias("component_id"),
+        (first["doc"].eqNullSafe(F.col("doc")) & (first["text_key"] == F.col("text_key"))).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """One document of each group of linked documents, all columns as they were."""
-    losers = near_duplicates(docs, doc_id, text, percent).where("not kept").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(losers, doc_id, "left_anti").select(*docs.columns)
+    first = F.col("first")
+    losers = _grouped(docs, doc_id, text, percent).where(
+        ~(first["doc"].eqNullSafe(F.col("doc")) & (first["text_key"] == F.col("text_key")))).select("doc", "text_key").distinct()
+    return docs.join(losers, docs[doc_id].eqNullSafe(losers["doc"]) & (F.xxhash64(docs[text]) == losers["text_key"]), "left_anti")

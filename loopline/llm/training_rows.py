@@ -13,8 +13,10 @@ def hash_share(doc_id: Column, seed: int) -> Column:
 
 def sample_rows(ids: DataFrame, per_label: int, label: str = "label", doc_id: str = "doc_id", seed: int = 5) -> DataFrame:
     """About ``per_label`` rows of each label, picked by a hash of the id; all rows of smaller labels."""
-    share = F.create_map(*[F.lit(x) for r in ids.groupBy(label).count().collect()
-                           for x in (r[label], per_label / r["count"])] or [F.lit(None), F.lit(None)])
+    counts = ids.groupBy(label).count().collect()
+    if not counts:
+        return ids.limit(0)
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r[label], per_label / r["count"])])
     return ids.where(hash_share(F.col(doc_id), seed) < share[F.col(label)])
 
 

@@ -84,6 +84,36 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_repeated_ids_keep_their_other_texts(spark):
+    rng = random.Random(9)
+    a, b = prose(rng, 60), prose(rng, 60)
+    rows = [(3, b), (5, a), (5, b), (7, a.upper()), (8, edited(rng, a, 1)), (None, b), (None, "alone"), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, "s", "x", 1) for i, t in rows], SCHEMA)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, b), (5, a), (None, "alone"), (9, None), (9, "")}
+
+
+def test_a_shared_passage_brings_no_groups_together(spark):
+    """Two groups of near copies; one text of each holds a passage that the others lack."""
+    rng = random.Random(10)
+    passage, groups = prose(rng, 60), [prose(rng, 200) for _ in range(2)]
+    texts = [edited(rng, g, 2) for g in groups for _ in range(20)]
+    texts[0], texts[20] = texts[0] + " " + passage, passage + " " + texts[20]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc int, text string")
+    sketches = df.select("doc", near_duplicates.sketched(F.col("text")).alias("s")).select("doc", "s.*")
+    groups = sketches.join(near_duplicates.candidate_groups(sketches), "content").groupBy("component").agg(F.collect_set("doc").alias("docs"))
+    assert sorted(sorted(r.docs) for r in groups.collect()) == [list(range(20)), list(range(20, 40))]
+
+
+def test_large_groups_are_compared_in_parts(docs, rows, monkeypatch):
+    want = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()))
+    monkeypatch.setattr(near_duplicates, "PART_SIGNATURES", 7)
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 900)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_IDS", 1)
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == want
+
+
 def test_source_mix(docs, rows):
     size = {i: len((t or "").split()) for i, t, *_ in rows}
     total, taken = Counter(), Counter()
