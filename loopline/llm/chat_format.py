@@ -8,14 +8,14 @@ into exactly the same turns.
 
 Defined results for odd input: a null text or role counts as empty; a record of
 an unknown layout, or one that is not valid JSON, gives null turns with its
-fingerprint still shown; a record without turns gives an empty text.  Other
-columns pass through.
+fingerprint still shown; a record without turns gives an empty text.  Results
+are column expressions, so no name of the input can clash.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -110,61 +110,93 @@ def _layout_turns(record: Column, layout: Layout) -> Column:
     return F.filter(turns, lambda t: t["text"] != "")
 
 
-def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add ``fingerprint`` and ``turns`` (role, text) to records held as variant or JSON text."""
-    parsed = F.try_parse_json(record) if dict(records.dtypes)[record] == "string" else F.col(record)
-    shaped = records.withColumn("fingerprint", fingerprint_of(_shape(parsed)))
-    turns = F.lit(None).cast(TURNS)
-    for layout in layouts:
-        turns = F.when(F.col("fingerprint") == fingerprint_of(F.lit(layout.shape)),
-                       _layout_turns(parsed, layout)).otherwise(turns)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def canonical_turns(record: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
+    """A struct of the layout's fingerprint and the turns (role, text) of a variant; parse JSON text first."""
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    return shaped.withColumn("turns", F.transform(turns, lambda t: F.struct(
-        F.coalesce(F.try_element_at(names, t["role"]), t["role"]).alias("role"), t["text"].alias("text"))))
 
+    def mapped(r: Column) -> Column:
+        turns = F.lit(None).cast(TURNS)
+        for layout in layouts:
+            turns = F.when(r["fingerprint"] == fingerprint_of(F.lit(layout.shape)),
+                           _layout_turns(r["record"], layout)).otherwise(turns)
+        return F.struct(r["fingerprint"].alias("fingerprint"), F.transform(turns, lambda t: F.struct(
+            F.coalesce(F.try_element_at(names, t["role"]), t["role"]).alias("role"), t["text"].alias("text"))).alias("turns"))
+
+    return _once(F.struct(record.alias("record"), fingerprint_of(_shape(record)).alias("fingerprint")), mapped)
+
+
+def _sums_before(sizes: Column, block: int = 256) -> Column:
+    """For each element the sum of all before it.
+
+    Arrays grow by copying, so sums run inside blocks first and then over the blocks.
+    """
+    def running(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0).cast("long")), lambda sums, n: F.concat(
+            sums, F.array(F.element_at(sums, -1) + n)))
+
+    def over_blocks(blocks: Column) -> Column:
+        # Every list of sums ends with its total.
+        before = F.slice(running(F.transform(blocks, lambda b: F.element_at(b, -1))), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda b, first: F.transform(
+            F.slice(b, F.lit(1), F.size(b) - 1), lambda x: x + first)))
 
-def format_turns(chats: DataFrame, template: Template = Template(), turns: str = "turns") -> DataFrame:
-    """Add ``formatted`` (the marked-up text) and ``loss_spans``.
+    return _once(sizes, lambda values: _once(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(values) / block)),
+        lambda i: running(F.slice(values, (i * block + 1).cast("int"), F.lit(block)))), over_blocks))
 
-    A loss span gives the first code point, from 0, and the length of the escaped
-    text of a turn that the model learns to write.
+
+def format_turns(turns: Column, template: Template = Template()) -> Column:
+    """A struct of ``formatted``, the marked-up text, and ``loss_spans``, one span per turn.
+
+    A span gives the first code point, from 0, and the length of the escaped text
+    that the model learns to write; the length is 0 for turns of other roles.
     """
-    escaped = F.transform(turns, lambda t: F.struct(
-        template.escaped(t["role"]).alias("role"), template.escaped(t["text"]).alias("text")))
     around = len(template.start) + len(template.middle)
-    piece = F.transform("_escaped", lambda t: F.concat(
-        F.lit(template.start), t["role"], F.lit(template.middle), t["text"], F.lit(template.end)))
-    ends = F.aggregate("_pieces", F.array(F.lit(0)), lambda acc, p: F.concat(
-        acc, F.array(F.element_at(acc, -1) + F.length(p))))
-    spans = F.transform("_escaped", lambda t, i: F.struct(
-        t["role"].alias("role"), (F.get("_ends", i) + around + F.length(t["role"])).alias("start"),
-        F.length(t["text"]).alias("length")))
-    return (chats.withColumn("_escaped", escaped).withColumn("_pieces", piece).withColumn("_ends", ends)
-            .withColumn("formatted", F.array_join("_pieces", ""))
-            .withColumn("loss_spans", F.transform(
-                F.filter(spans, lambda s: s["role"] == template.escaped(F.lit(template.trained_role))),
-                lambda s: F.struct(s["start"], s["length"])))
-            .drop("_escaped", "_pieces", "_ends"))
+
+    def laid_out(escaped: Column) -> Column:
+        pieces = F.transform(escaped, lambda t: F.concat(
+            F.lit(template.start), t["role"], F.lit(template.middle), t["text"], F.lit(template.end)))
+        sizes = F.transform(escaped, lambda t: (F.length(t["role"]) + F.length(t["text"]) + around + len(template.end)).cast("long"))
+        spans = F.zip_with(escaped, _sums_before(sizes), lambda t, before: F.struct(
+            (before + around + F.length(t["role"])).alias("start"),
+            F.when(t["role"] == template.escaped(F.lit(template.trained_role)), F.length(t["text"])).otherwise(0).alias("length")))
+        return F.struct(F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans"))
+
+    return _once(F.transform(turns, lambda t: F.struct(
+        template.escaped(t["role"]).alias("role"), template.escaped(t["text"]).alias("text"))), laid_out)
+
+
+def _pieces(formatted: Column, template: Template) -> Column:
+    """The text of each turn behind its start marker."""
+    return _once(F.split(formatted, _quoted(template.start)), lambda p: F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0))))
 
 
 def read_turns(formatted: Column, template: Template = Template()) -> Column:
     """The turns of a formatted text, exactly as they went in."""
-    pieces = F.split(formatted, _quoted(template.start))
-    pieces = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-
     def turn(piece: Column) -> Column:
         head = F.substring_index(piece, template.middle, 1)
         body = F.substr(piece, F.length(head) + len(template.middle) + 1)
         return F.struct(template.unescaped(head).alias("role"),
                         template.unescaped(F.substring_index(body, template.end, 1)).alias("text"))
 
-    return F.transform(pieces, turn)
+    return F.transform(_pieces(formatted, template), turn)
 
 
 def read_loss_text(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
     """All text under the loss mask, unescaped span by span and joined."""
-    return F.array_join(F.transform(loss_spans, lambda s: template.unescaped(
-        F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    def masked(pieces: Column) -> Column:
+        # Spans are looked up in their own turn: cutting them from the whole text would read it anew for each.
+        starts = _sums_before(F.transform(pieces, lambda p: (F.length(p) + len(template.start)).cast("long")))
+        texts = F.zip_with(F.arrays_zip(pieces.alias("piece"), starts.alias("start")), loss_spans, lambda p, s: template.unescaped(
+            F.substr(p["piece"], (s["start"] - p["start"] - len(template.start) + 1).cast("int"), s["length"])))
+        return F.array_join(texts, "")
+
+    return _once(_pieces(formatted, template), masked)
 
 
 def conversation_records(rows: DataFrame) -> DataFrame:
@@ -184,8 +216,8 @@ def formatted_conversation_digests(rows: DataFrame, template: Template = Templat
     Returns conv_id, n_turns, turns_sha256 (role, line break, text, line break
     per turn), loss_chars, loss_sha256 and formatted_chars.
     """
-    chats = format_turns(canonical_turns(conversation_records(rows)), template).select(
-        "conv_id", "formatted", "loss_spans")
+    chats = conversation_records(rows).select("conv_id", canonical_turns(F.col("record"))["turns"].alias("turns")) \
+        .select("conv_id", format_turns(F.col("turns"), template).alias("chat")).select("conv_id", "chat.*")
     back = chats.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
                         read_turns(F.col("formatted"), template).alias("turns"),
                         read_loss_text(F.col("formatted"), F.col("loss_spans"), template).alias("loss"))

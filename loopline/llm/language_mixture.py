@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from loopline.llm.training_rows import sample_rows, with_sampled_labels
 
 BUCKETS = 1 << 16
-LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 UNKNOWN = "und"
 
 
@@ -40,7 +40,7 @@ class LanguageModel:
 def trigram_buckets(text: str) -> np.ndarray:
     """Hash buckets of all trigrams around a letter; whatever is no letter counts as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF), codes, 32)
+    codes = np.where(LETTER[codes], codes, 32)
     codes = np.concatenate(([32], codes, [32])).astype(np.uint32)
     middle = codes[1:-1]
     mixed = (codes[:-2] * np.uint32(0x9E3779B1)) ^ (middle * np.uint32(0x85EBCA77)) + codes[2:] * np.uint32(0xC2B2AE3D)

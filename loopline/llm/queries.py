@@ -50,8 +50,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, repeats counted."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return with_repeats(docs, mixing_plan(docs)).withColumn("size", word_count(F.col("text"))).select(
-        "doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.repeats")).alias("taken"))
+    size = word_count(F.col("document.text"))
+    return with_repeats(docs, mixing_plan(docs)).select("document.doc_id", size.alias("size"), "source_size", "target",
+                                                        (size * F.col("repeats")).alias("taken"))
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,19 +112,15 @@ def _small(per_source: DataFrame) -> DataFrame:
 
 def with_repeats(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", source: str = "source",
                  seed: int = 17) -> DataFrame:
-    """Add ``mix`` to each document: repeats (how often the mix takes it), source_size and target."""
-    named = plan.select(F.struct("*").alias("mix_plan"))
-    here = F.struct(random_key(F.col(doc_id), seed).alias("key"), F.col(doc_id).alias("doc_id"))
-    cut = F.col("mix_plan.cut")
-    extra = F.coalesce(here <= cut, F.lit(False)).cast("long")
-    joined = docs.join(_small(named), F.col(source).eqNullSafe(F.col("mix_plan.source")))
-    return joined.withColumn("mix", F.struct(
-        (F.col("mix_plan.epochs") + extra).alias("repeats"), F.col("mix_plan.source_size").alias("source_size"),
-        F.col("mix_plan.target").alias("target"))).drop("mix_plan")
+    """Each document as a struct ``document``, with repeats (how often the mix takes it), source_size and target."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.struct(
+        random_key(F.col(doc_id), seed).alias("key"), F.col(doc_id).alias("doc_id")).alias("here"))
+    extra = F.coalesce(F.col("here") <= F.col("cut"), F.lit(False)).cast("long")
+    return rows.join(_small(plan), F.col("document")[source].eqNullSafe(F.col("source"))).select(
+        "document", (F.col("epochs") + extra).alias("repeats"), "source_size", "target")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as its source's budget takes it, columns as they were."""
-    taken = with_repeats(docs, mixing_plan(docs, **options)).where("mix.repeats > 0")
-    return taken.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.repeats").cast("int")))) \
-        .select(*docs.columns)
+    taken = with_repeats(docs, mixing_plan(docs, **options)).where("repeats > 0")
+    return taken.select("document", F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))).select("document.*")

@@ -21,9 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Public suffixes of two labels; every other suffix is taken to be the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp",
-                      "ne.jp", "or.jp", "com.br", "com.cn", "com.mx", "com.tr", "co.in", "co.kr", "co.za")
+# Common public suffixes of several labels, as a default; pass a full list to be exact about the rest.
+LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp",
+                 "ne.jp", "or.jp", "com.br", "com.cn", "com.mx", "com.tr", "co.in", "co.kr", "co.za")
+BROADCAST_HOSTS = 500_000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -47,11 +48,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def _levels(host: Column) -> list[Column]:
-    """Public suffix and registered domain of a host."""
-    labels = F.when(F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
-    suffix = F.when(labels == 2, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
-    domain = F.when(labels == 2, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+def _levels(host: Column, long_suffixes: Sequence[str]) -> list[Column]:
+    """Public suffix and registered domain of a host, its port left out."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    for n in sorted({s.count(".") + 1 for s in long_suffixes}):
+        fits = F.substring_index(name, ".", -n).isin(*[s for s in long_suffixes if s.count(".") + 1 == n])
+        suffix = F.when(fits, F.substring_index(name, ".", -n)).otherwise(suffix)
+        domain = F.when(fits, F.substring_index(name, ".", -n - 1)).otherwise(domain)
     return [suffix.alias("suffix"), domain.alias("domain")]
 
 
@@ -64,20 +68,20 @@ def _shrunk(counts: DataFrame, prior: Column) -> DataFrame:
     c = counts.withColumn("m", prior)
     spread = F.col("m") * (1 - F.col("m"))
     excess = F.sum(F.pow(F.col("bad") - F.col("n") * F.col("m"), 2) - F.col("n") * spread)
-    fit = c.agg((excess / F.sum(F.col("n") * (F.col("n") - 1.0) * spread)).alias("rho")).first()
+    fit = c.agg(F.try_divide(excess, F.sum(F.col("n") * (F.col("n") - 1.0) * spread)).alias("rho")).first()
     rho = min(max(fit["rho"] or 0.0, 1e-3), 0.999)
     weight = 1.0 / rho - 1.0
     return c.withColumn("a", F.col("m") * weight + F.col("bad")) \
         .withColumn("b", (1 - F.col("m")) * weight + F.col("n") - F.col("bad")), weight
 
 
-def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """Posterior rate of bad pages per host: host, bad_rate, bad_rate_sd.
 
     ``hosts`` has a column host, ``outcomes`` has host and bad (0 or 1; null is left out).
     """
     known = outcomes.where("bad is not null").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).select("host", *_levels(F.col("host")), "n", "bad").checkpoint()
+        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).select("host", *_levels(F.col("host"), long_suffixes), "n", "bad").checkpoint()
     total = known.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     overall = (total["bad"] + 0.5) / (total["n"] + 1.0) if total["n"] else 0.0
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
@@ -87,7 +91,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     domains, _ = _shrunk(known.groupBy("suffix", "domain").agg(*sums).join(suffixes, "suffix"), F.col("suffix_rate"))
     domains = domains.select("domain", rate.alias("domain_rate"))
     seen, weight = _shrunk(known.join(domains, "domain"), F.col("domain_rate"))
-    every = hosts.select("host").distinct().select("host", *_levels(F.col("host"))) \
+    every = hosts.select("host").distinct().select("host", *_levels(F.col("host"), long_suffixes)) \
         .join(suffixes, "suffix", "left").join(domains, "domain", "left").join(seen.select("host", "a", "b"), "host", "left")
     mean = F.coalesce("domain_rate", "suffix_rate", F.lit(overall))
     a, b = F.coalesce("a", mean * weight), F.coalesce("b", (1 - mean) * weight)
@@ -96,7 +100,8 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = (),
-               page_id: str = "page_id", url: str = "url", most_bad: float = 0.5, deviations: float = 1.645) -> DataFrame:
+               page_id: str = "page_id", url: str = "url", most_bad: float = 0.5, deviations: float = 1.645,
+               long_suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict (allow or block), bad_rate, bad_rate_bound.
 
     ``outcomes`` has the columns url and bad.  Without a rule a page is blocked
@@ -105,7 +110,10 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     host, path = host_and_path(F.col(url))
     split = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     known = outcomes.select(host_and_path(F.col("url"))[0].alias("host"), F.col("bad").cast("long").alias("bad"))
-    judged = split.join(host_reputation(split, known), "host", "left")
+    hosts = host_reputation(split, known, long_suffixes).checkpoint()
+    # A short list goes to the pages, so those of one large host needn't meet in one task.
+    hosts = F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
+    judged = split.join(hosts, "host", "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     bound = F.greatest(F.lit(0.0), F.col("bad_rate") - deviations * F.col("bad_rate_sd"))
     return judged.select("page_id", "host", "path", rule["rule"].alias("rule"), F.coalesce(

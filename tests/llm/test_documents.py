@@ -121,11 +121,17 @@ def test_source_mix(docs, rows):
         total[s] += size[i]
     target = {}
     mixed = source_mixing.with_repeats(docs, source_mixing.mixing_plan(docs)).collect()
-    assert sorted(r.doc_id for r in mixed) == sorted(size)
+    assert sorted(r.document.doc_id for r in mixed) == sorted(size)
+    # Documents go by their random key; a source takes whole epochs, then the first documents of the next.
+    keys = {r.doc_id: r.key for r in docs.select("doc_id", source_mixing.random_key(F.col("doc_id"), 17).alias("key")).collect()}
+    for s in total:
+        repeats = [r.repeats for r in sorted(mixed, key=lambda r: (keys[r.document.doc_id], r.document.doc_id))
+                   if r.document.source == s and size[r.document.doc_id]]
+        assert repeats == sorted(repeats, reverse=True) and repeats[0] - repeats[-1] <= 1
     for r in mixed:
-        assert 0 <= r.mix.repeats <= 2 and r.mix.source_size == total[r.source]
-        taken[r.source] += r.mix.repeats * size[r.doc_id]
-        target[r.source] = r.mix.target
+        assert 0 <= r.repeats <= 2 and r.source_size == total[r.document.source]
+        taken[r.document.source] += r.repeats * size[r.document.doc_id]
+        target[r.document.source] = r.target
     assert abs(sum(target.values()) - 1.5 * sum(total.values())) < 1e-6 * sum(total.values())
     for s, t in target.items():
         longest = max(size[i] for i, _, x, *_ in rows if x == s)
@@ -133,7 +139,9 @@ def test_source_mix(docs, rows):
     free = {s: t / w for s, t, w in zip(("s0", "s1", "s2", "s3", None), map(target.get, ("s0", "s1", "s2", "s3", None)),
                                         (5, 2, 1, 5, 2)) if t < 2 * total[s]}
     assert max(free.values()) - min(free.values()) < 1e-6 * max(free.values())
-    assert source_mixing.mixed_documents(docs).columns == docs.columns
+    named = docs.withColumns({"mix": F.lit("a"), "document": F.lit("b"), "repeats": F.lit("c"), "cut": F.lit("d")})
+    taken = source_mixing.mixed_documents(named)
+    assert taken.columns == named.columns and {tuple(r)[-4:] for r in taken.collect()} == {tuple("abcd")}
 
 
 def test_byte_bpe(docs, rows):
@@ -174,10 +182,10 @@ def test_languages(spark):
             "bb": lambda n: " ".join(rng.choice(["zwekt", "krvst", "ptchk"]) for _ in range(n))}
     docs = spark.createDataFrame([(i, make[x](30), x) for i in range(60) for x in [("aa", "bb")[i % 2]]], "doc_id long, text string, lang string")
     model = language_mixture.fit_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
-    texts = [(make["aa"](20),), (make["aa"](60) + " " + make["bb"](30),), (None,), ("12 ... 3",)]
+    texts = [(make["aa"](20),), (make["aa"](60) + " " + make["bb"](30),), (None,), ("12 ... 3",), ("\U0001f600 \U0001f680!",)]
     got = [[x.lang for x in r.l] for r in spark.createDataFrame(texts, "text string").coalesce(1)
            .select(language_mixture.languages(F.col("text"), model).alias("l")).collect()]
-    assert got == [["aa"], ["aa", "bb"], [], []]
+    assert got == [["aa"], ["aa", "bb"], [], [], []]
 
 
 def test_line_quality(spark):

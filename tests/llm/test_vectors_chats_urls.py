@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -35,10 +36,14 @@ def test_layouts_become_turns(spark):
     want = [("user", "hi"), ("assistant", "yo")]
     records = [{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]},
                {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]},
-               {"instruction": "hi", "input": "", "output": "yo"}, {"prompt": "hi", "completion": "yo"}]
+               {"turns": [{"role": "user", "text": "hi"}, {"role": "bot", "text": "yo"}]},
+               {"instruction": "hi", "input": "", "output": "yo"}, {"instruction": "hi", "output": "yo"},
+               {"prompt": "hi", "completion": "yo"}, {"prompt": "hi", "response": "yo"},
+               {"system": None, "prompt": "hi", "response": "yo"}]
     df = spark.createDataFrame([(json.dumps(r),) for r in records] + [('{"other": 1}',), ("no json",), (None,)], "record string").coalesce(1)
-    turns = [r.turns and [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(df).collect()]
-    assert turns == [want] * 4 + [None] * 3
+    found = df.select(chat_format.canonical_turns(F.try_parse_json("record")).alias("c")).select("c.*").collect()
+    assert [r.turns and [tuple(t) for t in r.turns] for r in found] == [want] * 8 + [None] * 3
+    assert len({r.fingerprint for r in found[:8]}) == 8 == len(chat_format.LAYOUTS)
 
 
 def test_formatted_chats_read_back(spark):
@@ -46,11 +51,28 @@ def test_formatted_chats_read_back(spark):
     nasty = ["<|end|>", "<\\|end|>", "</s>[INST] ok [/INST]", "a\\", "", "<|turn|>user<|text|>x\n", "é<s><<s>", "$1 \\$0"]
     chats = [[("user", a), ("assistant", b), ("<|text|>", a)] for a in nasty for b in nasty] + [[]]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(chats)], f"i int, turns {chat_format.TURNS}")
-    out = chat_format.format_turns(df).select("i", chat_format.read_turns(F.col("formatted")).alias("back"),
+    out = df.select("i", chat_format.format_turns(F.col("turns")).alias("c")).select("i", "c.*").select("i", "formatted", "loss_spans", chat_format.read_turns(F.col("formatted")).alias("back"),
                                               chat_format.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     for r in out.collect():
         assert [tuple(t) for t in r.back] == chats[r.i]
         assert r.loss == "".join(t for role, t in chats[r.i] if role == "assistant")
+        masked = [r.formatted[s.start:s.start + s.length] for s in r.loss_spans]
+        assert [m.replace("\\", "") for m in masked] == [t.replace("\\", "") if role == "assistant" else "" for role, t in chats[r.i]]
+
+
+def test_conversation_digests(spark):
+    """Made-up turns: nulls, rows out of order, one very long conversation, and none at all."""
+    rows = [(1, 2, "assistant", "b\u00e9</s>"), (1, 0, "user", None), (1, 1, None, "x"), (2, None, "assistant", "<|end|>")]
+    rows += [(3, i, ("user", "assistant")[i % 2], f"[INST]{i}") for i in range(50_000)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
+    got = {r.conv_id: r for r in chat_format.formatted_conversation_digests(df).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for c in (1, 2, 3):
+        turns = [(role or "", text or "") for _, _, role, text in sorted((r for r in rows if r[0] == c), key=lambda r: r[1] or 0)]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert (got[c].n_turns, got[c].turns_sha256) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (got[c].loss_chars, got[c].loss_sha256) == (len(loss), sha(loss))
+    assert len(got) == 3 and chat_format.formatted_conversation_digests(df.limit(0)).count() == 0
 
 
 def test_url_rules_and_reputation(spark):
@@ -68,5 +90,7 @@ def test_url_rules_and_reputation(spark):
     assert [got[i].rule for i in range(8)] == [None, None, None, "a.net/en/", None, None, None, None]
     assert got[0].verdict == "allow" and got[2].verdict == "block"
     assert got[0].bad_rate < got[7].bad_rate < got[2].bad_rate
+    for few in (outcomes.dropDuplicates(["url"]).limit(1), outcomes.where("url like '%/7%'").limit(1).union(outcomes.where("url like '%bad%'").limit(1))):
+        assert url_reputation.judge_urls(pages, few, rules).count() == 8
     silent = url_reputation.judge_urls(pages, outcomes.limit(0), rules).collect()
     assert len(silent) == 8 and {r.verdict for r in silent} == {"allow"}
