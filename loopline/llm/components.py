@@ -12,20 +12,20 @@ def components(edges: DataFrame) -> DataFrame:
     In each pass every node joins its neighbour of lowest random rank, or stays
     if it ranks lowest itself; edges then run between the merged nodes.  Random
     ranks make long chains shrink by a constant factor per pass, and a node with
-    very many neighbours is settled in two.  No edge reaches the driver.
+    very many neighbours is settled in two.  No edge reaches the driver.  All passes
+    have the same short plan, so Spark compiles it once.
     """
     edges = edges.where("a != b").select("a", "b").distinct().checkpoint()
     members = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct() \
-        .withColumn("merged", F.col("node"))
+        .withColumn("merged", F.col("node")).checkpoint()
     while not edges.isEmpty():
         ranked = [F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("b")) for c in ("a", "b")]
         into = edges.union(edges.select("b", "a")).groupBy("a") \
             .agg(F.min(ranked[1]).alias("lowest")).select("a", F.least("lowest", ranked[0])["b"].alias("into")).checkpoint()
         members = members.join(into.withColumnRenamed("a", "merged"), "merged", "left") \
-            .select("node", F.coalesce("into", "merged").alias("merged"))
+            .select("node", F.coalesce("into", "merged").alias("merged")).checkpoint()
         edges = edges.join(into.withColumnRenamed("into", "x"), "a") \
             .join(into.select(F.col("a").alias("b"), F.col("into").alias("y")), "b") \
             .where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
-    members = members.checkpoint()
     smallest = members.groupBy("merged").agg(F.min("node").alias("component"))
-    return members.join(smallest, "merged").select("node", "component")
+    return members.join(smallest, "merged").select("node", "component").checkpoint()
