@@ -100,14 +100,15 @@ def sketched(text: Column) -> Column:
 
 
 def connecting_links(signatures: np.ndarray, confirmed: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
-    """Pairs of rows that agree on enough coordinates, as many as it takes to connect all that do.
+    """Group rows that agree on enough coordinates; return (first row of the group, other row) for each other row.
 
     ``confirmed`` says of a row and its candidates which of them are linked indeed.
     Every row is compared with those that no link has reached yet.
     """
     left, values, links = np.arange(len(signatures)), np.ascontiguousarray(signatures.T), []
     while len(left):
-        reached, left, values = [int(left[0])], left[1:], values[:, 1:]
+        first = int(left[0])
+        reached, left, values = [first], left[1:], values[:, 1:]
         while reached and len(left):
             i = reached.pop()
             matches = (values == signatures[i][:, None]).sum(axis=0, dtype=np.uint8)
@@ -116,7 +117,7 @@ def connecting_links(signatures: np.ndarray, confirmed: Callable[[int, np.ndarra
                 near = near[confirmed(i, left[near])]
             if len(near):
                 found = left[near].tolist()
-                links += [(i, j) for j in found]
+                links += [(first, j) for j in found]
                 reached += found
                 left, values = np.delete(left, near), np.delete(values, near, axis=1)
     return links
@@ -146,25 +147,25 @@ def _gathered(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
 
 
 def prefix_posts(signatures: DataFrame) -> DataFrame:
-    """Post (post, content) for the prefix of every set that can have a partner at all."""
-    posts = signatures.select("content", F.explode("posts").alias("post"))
+    """Post (post, node) for the prefix of every set that can have a partner at all."""
+    posts = signatures.select("node", F.explode("posts").alias("post"))
     lists = posts.groupBy("post").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    held = posts.join(lists, "post").groupBy("content").agg(F.sort_array(F.collect_list(F.struct("size", "post"))).alias("held"))
+    held = posts.join(lists, "post").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "post"))).alias("held"))
     return held.where(F.size("held") >= LEAST_MATCHES) \
-        .select("content", F.explode(F.slice("held", 1, F.size("held") - (LEAST_MATCHES - 1))).alias("p")) \
-        .select("content", "p.post")
+        .select("node", F.explode(F.slice("held", 1, F.size("held") - (LEAST_MATCHES - 1))).alias("p")) \
+        .select("node", "p.post")
 
 
 def in_parts(groups: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Add ``tile`` to the members (content, component) of groups, so every two members share one.
+    """Add ``tile`` to the members (node, component) of groups, so every two members share one.
 
     A group of more than ``limit`` in weight is dealt into parts.  One part is a tile
     of its own; of several, each makes a tile with each other one.
     """
     parts = groups.groupBy("component").agg(F.ceil(F.sum(weight) / limit).alias("parts"))
-    part = F.pmod(F.xxhash64("content"), F.col("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: (F.col("parts") == 1) | (k != part))
-    return groups.join(parts, "component").select("content", "component", "posts", F.explode(
+    return groups.join(parts, "component").select("node", "component", "posts", F.explode(
         F.transform(others, lambda k: F.struct(F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))).alias("tile"))
 
 
@@ -174,43 +175,44 @@ def _signatures(group: pa.Table) -> np.ndarray:
 
 def _links(group: pa.Table, links: list[tuple[int, int]]) -> pa.Table:
     a, b = zip(*links) if links else ((), ())
-    return pa.table({name: group["content"].take(pa.array(rows, pa.int64())) for name, rows in (("a", a), ("b", b))})
+    return pa.table({name: group["node"].take(pa.array(rows, pa.int64())) for name, rows in (("a", a), ("b", b))})
 
 
 def candidate_groups(signatures: DataFrame) -> DataFrame:
-    """Sets connected by candidate pairs, (content, component); matches are counted before any text is read."""
+    """Sets connected by candidate pairs, (node, component); matches are counted before any text is read."""
     posts = prefix_posts(signatures).checkpoint()
-    firsts = posts.groupBy("post").agg(F.min("content").alias("first"))
-    met = components(posts.join(firsts, "post").select(F.col("content").alias("a"), F.col("first").alias("b")))
-    members = met.withColumnRenamed("node", "content").join(signatures.select("content", "posts"), "content")
+    firsts = posts.groupBy("post").agg(F.min("node").alias("first"))
+    met = components(posts.join(firsts, "post").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    members = met.join(signatures.select("node", "posts"), "node")
 
     def count(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
         return _links(group, connecting_links(_signatures(group)))
 
     return components(in_parts(members, F.lit(1), PART_SIGNATURES).groupBy("component", "tile").applyInArrow(
-        count, "a binary, b binary")).withColumnRenamed("node", "content")
+        count, "a long, b long"))
 
 
 def similar_sets(texts: DataFrame, signatures: DataFrame, percent: int = 75) -> DataFrame:
     """Confirmed links (a, b) between distinct sets, enough to connect all that are connected.
 
     ``texts`` has doc, text_key and text; ``signatures`` has one row per set:
-    content, doc and text_key of a text that has it, n_shingles and posts.
+    node (a number for it), doc and text_key of a text that has it, n_shingles and posts.
     """
-    groups = candidate_groups(signatures).join(signatures, "content").checkpoint()
+    groups = candidate_groups(signatures).join(signatures, "node").checkpoint()
     tiles = in_parts(groups, F.col("n_shingles"), PART_SHINGLES)
-    wanted = groups.select(F.col("doc").alias("of"), F.col("text_key").alias("of_key"), "content")
+    wanted = groups.select(F.col("doc").alias("of"), F.col("text_key").alias("of_key"), "node")
     wanted = F.broadcast(wanted) if wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else wanted
 
     def link(group: pa.Table) -> pa.Table:
-        hashes = WordHashes()
+        group, hashes = group.sort_by("node"), WordHashes()
         sets = [shingle_set(t.as_py(), hashes) for t in group["text"]]
         return _links(group, connecting_links(_signatures(group), similarity_test(sets, percent)))
 
     # Rows that repeat a document bring its text once.
     chosen = texts.join(wanted, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key"))) \
-        .select("content", "text").dropDuplicates(["content"])
-    return chosen.join(tiles, "content").groupBy("component", "tile").applyInArrow(link, "a binary, b binary")
+        .select("node", "text").dropDuplicates(["node"])
+    return chosen.join(tiles, "node").groupBy("component", "tile").applyInArrow(link, "a long, b long")
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
@@ -221,10 +223,10 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame
     sets = sketches.where("content is not null").groupBy("content").agg(F.min(place).alias("first"))
     signatures = sketches.join(sets.select("content", "first.doc", "first.text_key").withColumnsRenamed({"doc": "d", "text_key": "k", "content": "c"}),
                                (F.col("content") == F.col("c")) & F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k"))) \
-        .select("content", "doc", "text_key", "n_shingles", "posts").dropDuplicates(["content"]).checkpoint()
+        .select("content", "doc", "text_key", "n_shingles", "posts").dropDuplicates(["content"]).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     found = components(similar_sets(texts, signatures, percent))
-    classes = sets.join(found.withColumnRenamed("node", "content"), "content", "left") \
-        .select("content", "first", F.coalesce("component", "content").alias("component")).checkpoint()
+    classes = sets.join(signatures.select("content", "node"), "content").join(found, "node", "left") \
+        .select("content", "first", F.coalesce("component", "node").alias("component")).checkpoint()
     firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
     classes = classes.select("content", "component").join(firsts, "component").select("content", "first")
     return sketches.select("doc", "text_key", "n_shingles", "content").join(classes, "content", "left") \

@@ -101,8 +101,8 @@ def test_a_shared_passage_brings_no_groups_together(spark):
     texts = [edited(rng, g, 2) for g in groups for _ in range(20)]
     texts[0], texts[20] = texts[0] + " " + passage, passage + " " + texts[20]
     df = spark.createDataFrame(list(enumerate(texts)), "doc int, text string")
-    sketches = df.select("doc", near_duplicates.sketched(F.col("text")).alias("s")).select("doc", "s.*")
-    groups = sketches.join(near_duplicates.candidate_groups(sketches), "content").groupBy("component").agg(F.collect_set("doc").alias("docs"))
+    sketches = df.select("doc", near_duplicates.sketched(F.col("text")).alias("s")).select(F.col("doc").cast("long").alias("node"), "s.*")
+    groups = sketches.join(near_duplicates.candidate_groups(sketches), "node").groupBy("component").agg(F.collect_set("node").alias("docs"))
     assert sorted(sorted(r.docs) for r in groups.collect()) == [list(range(20)), list(range(20, 40))]
 
 
