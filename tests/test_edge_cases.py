@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loopline.functions.timeutil import time_bucket
 from loopline.operators import ingest, ranges, rollup, series, windows
 from loopline.plans import analytics as A
-from loopline.plans.refresh import bucket_partials, combine_partials
+from loopline.plans.refresh import bucket_partials, finished, merge_partials
 from loopline.schema import READINGS_SCHEMA
 from tests.tables import at, reading, write_readings
 
@@ -220,6 +220,6 @@ def test_means_of_extreme_flows(spark):
             .select("*", F.lit(1.0).alias("speed"), F.lit(1.0).alias("occupancy"))
         want = sum(flows) / 2
         window = spark.createDataFrame([(1, "d", at, at)], "window_id long, detector_id string, start_time timestamp, end_time timestamp")
-        got = [rollup.downsample(df).first()["avg_flow"], combine_partials(bucket_partials(df)).first()["avg_flow"],
+        got = [rollup.downsample(df).first()["avg_flow"], finished(merge_partials(bucket_partials(df))).first()["avg_flow"],
                windows.window_flow_stats(df, window).first()["avg_flow"]]
         assert got == pytest.approx([want] * 3, rel=1e-12, abs=0)
