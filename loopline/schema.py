@@ -28,7 +28,5 @@ MEASURES = ["nVehContrib", "flow", "occupancy", "speed", "length", "nVehEntered"
 # Raw <interval> attributes kept as text; Spark names XML attributes with a leading '_'.
 RAW_ATTRIBUTES = ["_begin", "_end", "_id", "_nVehContrib", "_flow", "_occupancy",
                   "_speed", "_length", "_nVehEntered"]
-RAW_ATTRIBUTES_SCHEMA = T.StructType([T.StructField(a, T.StringType(), True)
-                                      for a in RAW_ATTRIBUTES])
 
 CHUNK_COLUMN = "chunk_date"

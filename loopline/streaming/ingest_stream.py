@@ -5,7 +5,9 @@ all-text schema, in arrival order (file modification time), a few files per
 micro-batch, and hands each micro-batch to the batch ingest
 (``plans.loading.ingest_loads``): validation, whole-load rejection into the
 quarantine, and an append of accepted rows to the day-split readings table.
-Nothing is dropped for lateness.
+Nothing is dropped for lateness.  A file that is not a complete XML document
+lands nothing and is listed in the ``incomplete`` folder of the ingest's state;
+send it again under a new name.
 
 Exactly once: Spark's checkpoint makes a restarted query resume from the
 first micro-batch not yet committed, and the ingest's load ledger makes
@@ -22,30 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loopline.plans.loading import ingest_loads
-from loopline.schema import RAW_ATTRIBUTES, RAW_ATTRIBUTES_SCHEMA
+from loopline.sources.xml_intervals import PIECES, complete_elements, parsed_files
 
 # Files are taken whatever their modification time: copies often keep an old one.
 ANY_AGE = "36500d"
 
 
-def arriving_elements(spark: SparkSession, source_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Streaming raw interval elements of files arriving in ``source_dir`` (all text)."""
-    return (spark.readStream.format("xml").option("rowTag", "interval")
-            .option("ignoreSurroundingSpaces", "false").option("attributePrefix", "_")
-            .option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", "*.xml")
-            .option("maxFileAge", ANY_AGE)
-            .schema(RAW_ATTRIBUTES_SCHEMA).load(source_dir)
-            .select(F.col("_metadata.file_name").alias("file_name"), *RAW_ATTRIBUTES))
+def arriving_pieces(spark: SparkSession, source_dir: str, files_per_batch: int = 16) -> DataFrame:
+    """Streaming text of the files arriving in ``source_dir``, in pieces for ``parsed_files``."""
+    return (spark.readStream.options(**PIECES).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_AGE).text(source_dir)
+            .select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"))
 
 
-def _batch_elements(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
-    # Inside a micro-batch the files are read like a batch scan: one task per
-    # file in document order, so row ids number each file's elements.
-    rows = batch.withColumn("_row", F.monotonically_increasing_id())
-    first = rows.groupBy("file_name").agg(F.min("_row").alias("_first"))
-    return (rows.join(first, "file_name").join(arrivals, "file_name")
-            .select(F.col("_row").alias("element_id"), "load_id",
-                    (F.col("_row") - F.col("_first")).cast("int").alias("seq"), *RAW_ATTRIBUTES))
+def _loads_of(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return files.join(arrivals.select(F.col("file_name").alias("file"), "load_id"), "file")
 
 
 def _current(rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
@@ -53,7 +46,8 @@ def _current(rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
 
 
 def _require_registered(batch: DataFrame, arrivals: DataFrame) -> None:
-    unknown = batch.join(arrivals, "file_name", "left_anti").select("file_name").distinct().limit(5).collect()
+    files = batch.select(F.col("file").alias("file_name")).distinct()
+    unknown = files.join(arrivals, "file_name", "left_anti").limit(5).collect()
     if unknown:
         raise LookupError(f"files without a load id, such as {[r.file_name for r in unknown]}; "
                           "register them and start the stream again")
@@ -78,13 +72,17 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFram
             on_batch(batch_id)
         known = _current(arrivals)
         _require_registered(batch, known)
-        elements = _batch_elements(batch, known).persist()
+        parsed = parsed_files(batch).persist()
         try:
-            ingest_loads(spark, elements, _current(loads), table, state_dir)
+            cut_short = _loads_of(parsed.where("not complete").select("file"), known)
+            if not cut_short.isEmpty():
+                (cut_short.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("load_id").parquet(f"{state_dir}/incomplete"))
+            ingest_loads(spark, _loads_of(complete_elements(parsed), known), _current(loads), table, state_dir)
         finally:
-            elements.unpersist()
+            parsed.unpersist()
 
-    writer = (arriving_elements(spark, source_dir, files_per_batch).writeStream.foreachBatch(land)
+    writer = (arriving_pieces(spark, source_dir, files_per_batch).writeStream.foreachBatch(land)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

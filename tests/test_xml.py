@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from loopline.operators import ingest
+from loopline.plans.loading import stored_readings
 from loopline.sources.xml_intervals import read_interval_elements
+from loopline.streaming.ingest_stream import start_ingest_stream
 
 
 def write(path, text):
@@ -45,3 +47,49 @@ def test_round_trip_keeps_text_and_order(spark, tmp_path):
     scanned = read_interval_elements(spark, root).withColumn("element_id", F.monotonically_increasing_id())
     typed = ingest.typed_defaults(scanned).collect()
     assert sorted(r.flow for r in typed if r.flow is not None) == [0.0, 0.0, 3600.0]
+
+
+# Made-up files for the test: name, text and the ids of the elements that count.
+DOCUMENTS = [
+    ("nested", "<d><interval id='a'><interval id='x'/></interval><g><interval id='y'/></g><interval id='b'/></d>", ["a", "b"]),
+    ("comments", "<?xml version='1.0'?><!-- <interval id='x'/> --><d><!-- < > --><interval id='1>0'/></d>\n<!-- end -->\n", ["1>0"]),
+    ("text", "<d>a &lt; b<![CDATA[<interval id='x'/>]]><interval\n  id = \"c\"\n></interval></d>", ["c"]),
+    ("root", "<interval id='x'><interval id='d'/></interval>", ["d"]),
+    ("none", "<d/>", []),
+    ("empty", "", []),
+    ("cut", "<d><interval id='x'/><interval id='x'/></d", []),
+    ("cut-element", "<d><interval id='x'/><interval id=", []),
+    ("two-roots", "<d><interval id='x'/></d><d/>", []),
+    ("crossed", "<d><interval id='x'></d></interval>", []),
+]
+
+
+def test_only_root_children_of_complete_documents(spark, tmp_path):
+    for name, text, _ in DOCUMENTS:
+        write(f"{tmp_path}/{name}.xml", text)
+    rows = read_interval_elements(spark, str(tmp_path)).orderBy("file_path", "seq").collect()
+    assert [(r.file_path, r.seq, r._id) for r in rows] == sorted(
+        (f"/{name}.xml", i, ident) for name, _, ids in DOCUMENTS for i, ident in enumerate(ids))
+
+
+def test_large_file_read_from_several_places(spark, tmp_path):
+    n = 20_000
+    write(f"{tmp_path}/big.xml", "<d>" + "".join(f"<interval id='{i}' begin='é'/>" for i in range(n)) + "</d>")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50001b")
+    try:
+        rows = read_interval_elements(spark, str(tmp_path)).orderBy("seq").select("seq", "_id", "_begin").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [(i, str(i), "é") for i in range(n)]
+
+
+def test_stream_lands_complete_files_only(spark, tmp_path):
+    source, state = f"{tmp_path}/in", f"{tmp_path}/state"
+    write(f"{source}/whole.xml", "<d><interval begin='1' id='a'/><g><interval begin='2' id='x'/></g></d>")
+    write(f"{source}/cut.xml", "<d><interval begin='1' id='x'/><interval begin='2' id='x'/>")
+    names = spark.createDataFrame([("whole.xml", 1), ("cut.xml", 2)], "file_name string, load_id long")
+    loads = names.select("load_id", F.col("file_name").alias("file_path"), F.timestamp_seconds(F.lit(0)).alias("base_time"))
+    start_ingest_stream(spark, source, names, loads, f"{tmp_path}/table", state, f"{tmp_path}/ckpt").awaitTermination()
+    assert [r.detector_id for r in stored_readings(spark, f"{tmp_path}/table").collect()] == ["a"]
+    assert [tuple(r) for r in spark.read.parquet(f"{state}/incomplete").collect()] == [("cut.xml", 2)]
