@@ -91,3 +91,45 @@ def corridor_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("corridor_id", "hour")
             .agg(F.count(F.lit(1)).cast("int").alias("entries"), F.count("lane_speed").cast("int").alias("measured_entries"),
                  total("driven").alias("travel_seconds"), total("free").alias("free_flow_seconds")))
+
+
+def _stretch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles per road stretch and UTC hour, with how many lanes and how much of the hour they rest on."""
+    # Repeated readings of one time count once, by the highest value.
+    counts = (tables.readings(spark, tables_dir).where("nVehEntered is not null")
+              .groupBy("detector_id", "time").agg(F.max("nVehEntered").alias("vehicles")))
+    per_detector = (rollup.assign_bucket(counts, "1 hour", rollup.EPOCH, out="hour").groupBy("detector_id", "hour")
+                    .agg(F.sum("vehicles").alias("vehicles"), F.count(F.lit(1)).alias("times")))
+    places = tables.detectors(spark, tables_dir).select("detector_id", "lane_id", "freq").distinct()
+    per_lane = (per_detector.join(places, "detector_id").groupBy("lane_id", "hour")
+                .agg((F.sum("vehicles") / F.count(F.lit(1))).alias("vehicles"),
+                     F.min(F.col("times") * F.col("freq") / 3600).alias("coverage")))
+    return (per_lane.join(tables.lanes(spark, tables_dir).select("lane_id", "edge_id").distinct(), "lane_id")
+            .groupBy("edge_id", "hour")
+            .agg(ordered_sum("vehicles").alias("vehicles"), F.count(F.lit(1)).alias("lanes"),
+                 F.min("coverage").alias("coverage")))
+
+
+def _following_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different stretches that some corridor drives one directly after the other."""
+    steps = tables.corridors(spark, tables_dir).select(F.explode(F.transform(
+        "lane_ids", lambda lane, i: F.struct(lane.alias("before"), F.get("lane_ids", i + 1).alias("after")))).alias("step"))
+    lanes = tables.lanes(spark, tables_dir).select("lane_id", "edge_id")
+    return (steps.select("step.*").distinct()
+            .join(lanes.toDF("before", "previous_edge_id"), "before").join(lanes.toDF("after", "edge_id"), "after")
+            .where("edge_id != previous_edge_id").select("edge_id", "previous_edge_id").distinct())
+
+
+def edge_flow_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles entering each road stretch per UTC hour against the stretch before it.
+
+    A lasting difference at full coverage points to a detector that miscounts; one
+    at low coverage, or with fewer lanes than usual, to an outage.
+    """
+    here = _stretch_counts(spark, tables_dir)
+    before = here.select(F.col("edge_id").alias("previous_edge_id"), "hour",
+                         *[F.col(c).alias(f"previous_{c}") for c in ("vehicles", "lanes", "coverage")])
+    return (here.join(_following_stretches(spark, tables_dir), "edge_id").join(before, ["previous_edge_id", "hour"])
+            .select("edge_id", "previous_edge_id", "hour", "vehicles", "previous_vehicles",
+                    (F.col("vehicles") - F.col("previous_vehicles")).alias("difference"),
+                    "lanes", "previous_lanes", "coverage", "previous_coverage"))

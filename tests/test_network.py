@@ -57,3 +57,24 @@ def test_small_network(spark, tmp_path):
     assert times == {1: (3, 2, 100 / 7 + 5 + 100 / 7, 15.0), 2: (2, 1, None, None)}
     outages = analytics.detector_outage_intervals(spark, sf).select("detector_id", "outage_seconds").collect()
     assert sorted(map(tuple, outages)) == [("a", 300.0), ("a", 540.0)]
+
+
+def test_balance_finds_a_detector_that_miscounts(spark, tmp_path):
+    # Made-up counts: every minute one vehicle drives E1, E2 and E3; the detector on E2 misses
+    # every other one, and the detector on E3 was silent for half of the second hour.
+    seen = {"a": lambda m: 1, "b": lambda m: m % 2, "c": lambda m: 1 if m < 90 else None}
+    rows = [(60 * m, d, f(m)) for d, f in seen.items() for m in range(120) if f(m) is not None]
+    spark.createDataFrame([*rows, rows[0], (0, "a", 0), (30, "a", None)], "s long, detector_id string, nVehEntered int").select(
+        F.timestamp_seconds("s").alias("time"), "detector_id", F.lit(1).alias("nVehContrib"), F.lit(1.0).alias("flow"),
+        F.lit(1.0).alias("occupancy"), F.lit(1.0).alias("speed"), F.lit(4.0).alias("length"), "nVehEntered") \
+        .write.parquet(f"{tmp_path}/detector_readings.parquet")
+    spark.createDataFrame([("a", "E1_0", 60.0), ("b", "E2_0", 60.0), ("c", "E3_0", 60.0)],
+                          "detector_id string, lane_id string, freq double").write.parquet(f"{tmp_path}/detectors.parquet")
+    spark.createDataFrame([(f"E{i}_0", f"E{i}") for i in (1, 2, 3)], "lane_id string, edge_id string") \
+        .write.parquet(f"{tmp_path}/lanes.parquet")
+    spark.createDataFrame([(1, ["E1_0", "E2_0", "E3_0"]), (2, ["E1_0", None, "E3_0"]), (3, [])],
+                          "corridor_id long, lane_ids array<string>").write.parquet(f"{tmp_path}/corridors.parquet")
+    found = {(r.edge_id, r.previous_edge_id, r.h): (r.difference, r.coverage, r.previous_coverage)
+             for r in network.edge_flow_balance(spark, str(tmp_path)).withColumn("h", F.expr("unix_seconds(hour) div 3600")).collect()}
+    assert found == {("E2", "E1", 0): (-30.0, 1.0, 1.0), ("E2", "E1", 1): (-30.0, 1.0, 1.0),
+                     ("E3", "E2", 0): (30.0, 1.0, 1.0), ("E3", "E2", 1): (0.0, 0.5, 1.0)}
