@@ -10,6 +10,8 @@ with one aggregate; the status is joined back on the load id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,13 +112,11 @@ def rejected_loads(statuses: DataFrame) -> DataFrame:
             .select("load_id", "file_path", "missing_base_time", "bad_elements", "first_bad_seq"))
 
 
-def to_readings(elements: DataFrame, loads: DataFrame, keep_load_id: bool = False) -> DataFrame:
-    """Typed, timestamped readings of every element (no validity filter)."""
-    cols = [reading_time(F.col("_begin"), F.col("base_time")).alias("time"),
-            F.col("_id").alias("detector_id"), *[typed_measure(m) for m in MEASURES]]
-    if keep_load_id:
-        cols.append(F.col("load_id"))
-    return with_base_time(elements, loads).select(*cols)
+def to_readings(elements: DataFrame, loads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed, timestamped readings of every element (no validity filter), with the columns in ``keep``."""
+    return with_base_time(elements, loads).select(
+        reading_time(F.col("_begin"), F.col("base_time")).alias("time"), F.col("_id").alias("detector_id"),
+        *[typed_measure(m) for m in MEASURES], *keep)
 
 
 def accepted_readings(elements: DataFrame, loads: DataFrame, statuses: DataFrame | None = None,
@@ -124,6 +124,6 @@ def accepted_readings(elements: DataFrame, loads: DataFrame, statuses: DataFrame
     """Readings of every element of every accepted load; a reloaded file lands twice."""
     statuses = statuses if statuses is not None else load_status(elements, loads)
     ok = statuses.where(F.col("accepted")).select("load_id")
-    rows = to_readings(elements.join(ok, "load_id", "left_semi"), loads, keep_load_id=True)
+    rows = to_readings(elements.join(ok, "load_id", "left_semi"), loads, ["load_id"])
     return rows if keep_load_id else rows.select(*READING_COLUMNS)
 

@@ -56,7 +56,7 @@ def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tab
         statuses.unpersist()
         step("planned")
         if not pending.isEmpty():
-            rows = ingest.to_readings(elements.join(pending, "load_id", "left_semi"), loads, keep_load_id=True)
+            rows = ingest.to_readings(elements.join(pending, "load_id", "left_semi"), loads, ["load_id"])
             readings_table.write_readings(rows, table, write=write, before_commit=lambda: step("written"))
         step("committed")
         return pending.withColumnRenamed("rows", "rows_written")

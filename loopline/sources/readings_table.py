@@ -78,6 +78,22 @@ def write_readings(df: DataFrame, table: str, mode: str = "append", write: str |
     return sum(p.rows for p in new)
 
 
+def revise_days(spark: SparkSession, table: str, days: set[str], revise: Callable[[DataFrame], DataFrame],
+                write: str, before_commit: Callable[[], None] = lambda: None) -> None:
+    """Replace the stored rows of some days by ``revise(rows)``, which must stay within these days.
+
+    If another writer changes one of the days meanwhile, its rows are revised anew.
+    """
+    replaced = False
+    while not replaced:
+        old = [p for p in reading_parts(spark, table) if p.day in days]
+        rows = revise(read_parts(spark, table, old, STORED_SCHEMA).drop("write", CHUNK_COLUMN))
+        new = _store(with_chunk(checked(rows)), table, write, APPENDED)
+        before_commit()
+        replaced = commit(spark, table, write, lambda parts: [*(p for p in parts if p not in old), *new]
+                          if {p for p in parts if p.kind == READINGS and p.day in days} == set(old) else None)
+
+
 def reading_parts(spark: SparkSession, table: str) -> list[Part]:
     return [p for p in current_parts(spark, table)[1] if p.kind == READINGS]
 
