@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from loopline.functions.aggregates import MEAN_PARTS_TYPE, mean_of, mean_parts, merged_mean_parts, ordered_sum
 from loopline.functions.timeutil import floor_div, micros, time_shift
 from loopline.operators import rollup
+from loopline.operators.components import components
+from loopline.session import work_dir
 from loopline.sources import tables
 
 BUCKET = "5 minutes"
 BUCKET_MICROS = 300_000_000
+HOUR_MICROS = 3_600_000_000
 RANK_ACCURACY = 10_000
 
 
@@ -65,6 +68,50 @@ def congestion_episodes(spark: SparkSession, tables_dir: str, share: float = 0.5
                  F.count(F.lit(1)).alias("buckets"), F.min("lane_speed").alias("min_speed")).drop("run"))
 
 
+def _following_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of lanes (before, after) that some corridor drives one directly after the other."""
+    return tables.corridors(spark, tables_dir).select(F.explode(F.transform(
+        "lane_ids", lambda lane, i: F.struct(lane.alias("before"), F.get("lane_ids", i + 1).alias("after")))).alias("step")) \
+        .select("step.*").where("before is not null and after is not null").distinct()
+
+
+def _merged_within_stretches(episodes: DataFrame) -> DataFrame:
+    """Add ``part``: the first episode (start_time, lane_id) of those on its road stretch that it overlaps in a row.
+
+    All lanes of a stretch are neighbours, so one ordered pass finds these rows of
+    episodes, without comparing the lanes pair by pair.
+    """
+    order = Window.partitionBy("edge_id").orderBy("start_time", "lane_id")
+    latest_end = F.max("end_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(latest_end.isNull() | (F.col("start_time") >= latest_end), F.struct("start_time", "lane_id"))
+    return (episodes.withColumn("first", first)
+            .withColumn("part", F.last("first", ignorenulls=True).over(order)).drop("first"))
+
+
+def traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion that hangs together: episodes at overlapping times on neighbouring lanes, as one jam.
+
+    Lanes are neighbours on the same road stretch, or if a corridor drives one
+    directly after the other.  A jam is named by its earliest episode.
+    """
+    work_dir(spark)
+    lanes = tables.lanes(spark, tables_dir).select("lane_id", "edge_id").distinct()
+    episodes = _merged_within_stretches(congestion_episodes(spark, tables_dir).join(lanes, "lane_id")).checkpoint()
+    # Episodes meet only those of the same hour, so a lane's history is never paired with another's.
+    hours = F.sequence(floor_div(micros("start_time"), HOUR_MICROS), floor_div(micros("end_time") - 1, HOUR_MICROS))
+    here = episodes.select("lane_id", "start_time", "end_time", "part", F.explode(hours).alias("hour"))
+    there = here.toDF("after", "other_start", "other_end", "other_part", "hour")
+    links = (here.join(_following_lanes(spark, tables_dir).withColumnRenamed("before", "lane_id"), "lane_id")
+             .join(there, ["after", "hour"]).where("start_time < other_end and other_start < end_time")
+             .select(F.col("part").alias("a"), F.col("other_part").alias("b")))
+    return (episodes.join(components(links).withColumnRenamed("node", "part"), "part", "left")
+            .groupBy(F.coalesce("component", "part").alias("origin"))
+            .agg(F.max("end_time").alias("end_time"), F.count(F.lit(1)).alias("episodes"),
+                 F.count_distinct("lane_id").alias("lanes"), (F.sum("buckets") * 5).alias("congested_minutes"))
+            .select(F.col("origin.lane_id").alias("origin_lane_id"), "origin.start_time", "end_time", "episodes", "lanes",
+                    "congested_minutes"))
+
+
 def corridor_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds to drive each corridor per UTC hour, at measured speeds and at the speed limits.
 
@@ -112,10 +159,8 @@ def _stretch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _following_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different stretches that some corridor drives one directly after the other."""
-    steps = tables.corridors(spark, tables_dir).select(F.explode(F.transform(
-        "lane_ids", lambda lane, i: F.struct(lane.alias("before"), F.get("lane_ids", i + 1).alias("after")))).alias("step"))
     lanes = tables.lanes(spark, tables_dir).select("lane_id", "edge_id")
-    return (steps.select("step.*").distinct()
+    return (_following_lanes(spark, tables_dir)
             .join(lanes.toDF("before", "previous_edge_id"), "before").join(lanes.toDF("after", "edge_id"), "after")
             .where("edge_id != previous_edge_id").select("edge_id", "previous_edge_id").distinct())
 

@@ -78,3 +78,24 @@ def test_balance_finds_a_detector_that_miscounts(spark, tmp_path):
              for r in network.edge_flow_balance(spark, str(tmp_path)).withColumn("h", F.expr("unix_seconds(hour) div 3600")).collect()}
     assert found == {("E2", "E1", 0): (-30.0, 1.0, 1.0), ("E2", "E1", 1): (-30.0, 1.0, 1.0),
                      ("E3", "E2", 0): (30.0, 1.0, 1.0), ("E3", "E2", 1): (0.0, 0.5, 1.0)}
+
+
+def test_jams_spread_over_neighbouring_lanes(spark, tmp_path):
+    # Made-up slow buckets (number of the 5-minute bucket, lane).  E1 has two lanes that take turns; C2 follows
+    # E1_1 on a corridor; D and F meet only through a missing lane, and G touches F in time without overlap.
+    slow = [(0, "E1_0"), (1, "E1_0"), (1, "E1_1"), (2, "E1_1"), (2, "C2"), (3, "C2"), (20, "E1_0"), (20, "D"), (20, "F"), (21, "G")]
+    lanes = {"E1_0": "E1", "E1_1": "E1", "C2": "C", "D": "D", "F": "F", "G": "G"}
+    spark.createDataFrame([(300 * b, lane) for b, lane in slow], "s long, detector_id string").select(
+        F.timestamp_seconds("s").alias("time"), "detector_id", F.lit(1).alias("nVehContrib"), F.lit(1.0).alias("flow"),
+        F.lit(1.0).alias("occupancy"), F.lit(2.0).alias("speed"), F.lit(4.0).alias("length"), F.lit(1).alias("nVehEntered")) \
+        .write.parquet(f"{tmp_path}/detector_readings.parquet")
+    spark.createDataFrame([(x, x, 60.0) for x in lanes], "detector_id string, lane_id string, freq double") \
+        .write.parquet(f"{tmp_path}/detectors.parquet")
+    spark.createDataFrame([(x, e, 10.0) for x, e in lanes.items()], "lane_id string, edge_id string, speed_limit double") \
+        .write.parquet(f"{tmp_path}/lanes.parquet")
+    spark.createDataFrame([(1, ["C2", "E1_1"]), (2, ["D", None, "F", "G"]), (3, [])], "corridor_id long, lane_ids array<string>") \
+        .write.parquet(f"{tmp_path}/corridors.parquet")
+    jams = network.traffic_jams(spark, str(tmp_path)).select("origin_lane_id", F.unix_seconds("start_time"), F.unix_seconds(
+        "end_time"), "episodes", "lanes", "congested_minutes").collect()
+    assert sorted(map(tuple, jams)) == [("D", 6000, 6300, 1, 1, 5), ("E1_0", 0, 1200, 3, 3, 30), ("E1_0", 6000, 6300, 1, 1, 5),
+                                        ("F", 6000, 6300, 1, 1, 5), ("G", 6300, 6600, 1, 1, 5)]
