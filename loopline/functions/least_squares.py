@@ -14,11 +14,15 @@ def nonnegative_solution(row: np.ndarray, column: np.ndarray, weight: np.ndarray
     """x >= 0 that brings the sums of weight * x[column] per row close to ``target``.
 
     Row, column and positive weight list the system's entries; every column has one
-    or more.  The squared error exceeds the least possible one by at most
+    or more.  Targets must be finite.  The squared error exceeds the least possible one by at most
     ``tolerance`` times the sum of squared targets.  Accelerated projected gradient
     steps run until a bound on the distance to the least error proves that.
     """
+    if not np.isfinite(target).all():
+        raise ValueError("targets must be finite")
     rows, columns = len(target), int(column.max()) + 1
+    scale = np.abs(target).max() or 1.0  # squares of very large targets would overflow
+    target = target / scale
 
     def residual(x: np.ndarray) -> np.ndarray:
         return np.bincount(row, weight * x[column], rows) - target
@@ -37,7 +41,7 @@ def nonnegative_solution(row: np.ndarray, column: np.ndarray, weight: np.ndarray
             slope = gradient(x)
             # The error is convex, so it lies above its tangent at x everywhere.
             if 2 * (slope @ x - np.minimum(slope, 0) @ most) <= tolerance * size**2:
-                return x
+                return x * scale
         slope = gradient(ahead)
         new = np.maximum(ahead - step * slope, 0)
         if (ahead - new) @ (new - x) > 0:  # overshot: start over without momentum

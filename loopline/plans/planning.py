@@ -95,7 +95,7 @@ def corridor_demand(corridors: DataFrame, lane_flows: DataFrame) -> DataFrame:
     """Flows per corridor and hour that together come closest to the measured flow of every lane.
 
     ``lane_flows`` has lane_id, hour and lane_flow.  A corridor's flow passes each of its
-    lanes, twice if named twice.  Lanes without a flow in an hour don't restrict it;
+    lanes, twice if named twice.  Lanes without a finite flow in an hour don't restrict it;
     corridors without any such lane have no row.  Hours are solved apart from each other,
     and so are corridors that no shared lanes connect: a task holds one hour of one
     connected piece of the network, however long the history is.
@@ -107,7 +107,7 @@ def corridor_demand(corridors: DataFrame, lane_flows: DataFrame) -> DataFrame:
     pieces = components(placed.select("a", F.col("lane_id").alias("b"))).withColumnRenamed("node", "a")
     hour: Column = floor_div(micros("hour"), HOUR_MICROS)
     return (placed.join(pieces, "a", "left").withColumn("piece", F.coalesce("component", "a"))
-            .join(lane_flows.withColumn("hour_number", hour), "lane_id")
+            .join(lane_flows.where(F.abs("lane_flow") < float("inf")).withColumn("hour_number", hour), "lane_id")
             .select("piece", "hour_number", "corridor_id", "lane_id", "passes", "lane_flow")
             .groupBy("piece", "hour_number")
             .applyInPandas(_demand, "corridor_id long, hour_number long, flow double, measured_lanes long")

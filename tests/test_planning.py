@@ -45,11 +45,11 @@ def test_demand_of_small_network(spark):
     corridors = spark.createDataFrame([(1, ["A", "B"]), (2, ["B", None, "C", "C"]), (3, ["X"]), (4, ["unmeasured"]), (5, []),
                                        (6, None)], "corridor_id long, lane_ids array<string>")
     flows = spark.createDataFrame([("A", 0, 100.0), ("B", 0, 150.0), ("C", 0, 100.0), ("X", 0, 7.0), ("C", 3600, 40.0),
-                                   ("off", 0, 1.0)], "lane_id string, s long, lane_flow double") \
+                                   ("off", 0, 1.0), ("A", 7200, float("nan")), ("X", 7200, 1e200)], "lane_id string, s long, lane_flow double") \
         .select("lane_id", F.timestamp_seconds("s").alias("hour"), "lane_flow")
     found = {(r.corridor_id, r.h): (r.flow, r.measured_lanes) for r in
              planning.corridor_demand(corridors, flows).selectExpr("corridor_id", HOUR, "flow", "measured_lanes").collect()}
-    want = {(1, 0): (100, 2), (2, 0): (50, 2), (3, 0): (7, 1), (2, 1): (20, 1)}
+    want = {(1, 0): (100, 2), (2, 0): (50, 2), (3, 0): (7, 1), (2, 1): (20, 1), (3, 2): (1e200, 1)}
     assert found.keys() == want.keys()
     for k, (flow, lanes) in want.items():
         assert found[k][1] == lanes and abs(found[k][0] - flow) <= 0.03 * flow
