@@ -24,12 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loopline.plans.loading import ingest_loads
+from loopline.sources.paths import file_names
 from loopline.sources.xml_intervals import PIECES, complete_elements, parsed_files
 
 # Files are taken whatever their modification time: copies often keep an old one.
 ANY_AGE = "36500d"
 
 
+def catch_up_size(spark: SparkSession, source_dir: str, least: int = 8, batches: int = 12) -> int:
+    """Files to take per micro-batch so that the files now in ``source_dir`` need at most ``batches`` of them.
+
+    Every micro-batch has a fixed cost, whatever it holds; with a fixed number of
+    files each, a long backlog would mostly wait for that.  No result depends on
+    the size.
+    """
+    return max(least, -(-len(file_names(spark, source_dir)) // batches))
+
+
 def arriving_pieces(spark: SparkSession, source_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Streaming text of the files arriving in ``source_dir``, in pieces for ``parsed_files``."""
     return (spark.readStream.options(**PIECES).option("maxFilesPerTrigger", files_per_batch)

@@ -152,3 +152,12 @@ def test_ingest_stream_restart_lands_each_load_once(spark, tmp_path):
                           + [("c", naive(1.25), 0), ("c", naive(2.5), 2)])
     quarantined = [q.load_id for q in spark.read.parquet(f"{state}/quarantine").collect()]
     assert quarantined == [3]
+
+
+def test_backlog_needs_few_micro_batches(spark, tmp_path):
+    for i in range(100):
+        (tmp_path / f"{i}.parquet").touch()
+    size = ingest_stream.catch_up_size(spark, str(tmp_path))
+    assert size == 9 and -(-100 // size) <= 12
+    assert ingest_stream.catch_up_size(spark, str(tmp_path), least=50) == 50
+    assert ingest_stream.catch_up_size(spark, str(tmp_path / "nothing yet")) == 8
