@@ -90,18 +90,19 @@ def validate_elements(elements: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def load_status(elements: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per load with elements: whether the base time is missing, bad elements, first bad seq.
+    """Per load with elements: their number, whether the base time is missing, bad elements, first bad seq.
 
     The element rule here ignores the base time, which is reported separately.
     """
     checked = (with_base_time(elements, loads)
                .withColumn("_bad", first_broken_rule(F.lit(0)).isNotNull()))
     per_load = checked.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_bad"), 1)).alias("bad_elements"),
         F.min(F.when(F.col("_bad"), F.col("seq"))).alias("first_bad_seq"))
     return (per_load.join(loads.select("load_id", "file_path", "base_time"), "load_id", "left")
             .select("load_id", "file_path", F.col("base_time").isNull().alias("missing_base_time"),
-                    "bad_elements", "first_bad_seq",
+                    "rows", "bad_elements", "first_bad_seq",
                     (F.col("base_time").isNotNull() & (F.col("bad_elements") == 0))
                     .alias("accepted")))
 

@@ -34,8 +34,7 @@ def merge_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tabl
     time, the last in the file counts.  Other rows stay as they are, repeats included.
     """
     write = new_write()
-    sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
-    accepted = ingest.load_status(elements, loads).where("accepted").join(sizes, "load_id")
+    accepted = ingest.load_status(elements, loads).where("accepted")
     pending = plan_loads(accepted, table, f"{state_dir}/ledger", write)
     if pending.isEmpty():
         return

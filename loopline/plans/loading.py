@@ -22,7 +22,7 @@ from loopline.operators.quality import best_per_time, with_broken_rules
 from loopline.plans.refresh import refresh_rollup_per_load
 from loopline.session import fresh_path
 from loopline.sources import readings_table, tables
-from loopline.sources.load_ledger import plan_loads
+from loopline.sources.load_ledger import load_write, plan_loads
 from loopline.sources.table_versions import new_write
 
 log = logging.getLogger(__name__)
@@ -33,35 +33,41 @@ class IngestStopped(RuntimeError):
 
 
 def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, table: str,
-                 state_dir: str, on_step: Callable[[str], None] | None = None, write: str | None = None) -> DataFrame:
+                 state_dir: str, on_step: Callable[[str], None] | None = None, write: str | None = None,
+                 one_by_one: bool = False) -> DataFrame:
     """Land every accepted load that has not landed yet; return (load_id, rows_written) for this run.
 
     ``state_dir`` holds the ledger and the quarantine; one ingest at a time may
     use it.  ``on_step`` is called with a step name between the phases
     ('checked', 'planned', 'written', 'committed') and may raise to simulate a
-    stop.  ``write`` names the write that adds the rows.
+    stop.  ``write`` names the write that adds the rows.  With ``one_by_one`` each
+    load is appended on its own, in the order received; otherwise all show at once.
     """
     step = on_step or (lambda name: None)
     write = write or new_write()
-    elements = elements.persist()
+    ledger = f"{state_dir}/ledger"
+    statuses = ingest.load_status(elements, loads).persist()
     try:
-        statuses = ingest.load_status(elements, loads).persist()
         rejected = ingest.rejected_loads(statuses)
         if not rejected.isEmpty():
             (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_id").parquet(f"{state_dir}/quarantine"))
         step("checked")
-        sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
-        pending = plan_loads(statuses.where("accepted").join(sizes, "load_id"), table, f"{state_dir}/ledger", write)
-        statuses.unpersist()
+        pending = plan_loads(statuses.where("accepted"), table, ledger, write)
         step("planned")
         if not pending.isEmpty():
             rows = ingest.to_readings(elements.join(pending, "load_id", "left_semi"), loads, ["load_id"])
-            readings_table.write_readings(rows, table, write=write, before_commit=lambda: step("written"))
+            if one_by_one:
+                received = pending.join(loads, "load_id").orderBy("received_at", "load_id")
+                readings_table.write_in_turn(rows.withColumn("write", load_write(F.lit(write))), table,
+                                             [r[0] for r in received.select(load_write(F.lit(write))).collect()],
+                                             before_commit=lambda: step("written"))
+            else:
+                readings_table.write_readings(rows, table, write=write, before_commit=lambda: step("written"))
         step("committed")
         return pending.withColumnRenamed("rows", "rows_written")
     finally:
-        elements.unpersist()
+        statuses.unpersist()
 
 
 def stored_readings(spark: SparkSession, table: str) -> DataFrame:

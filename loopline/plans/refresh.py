@@ -88,8 +88,7 @@ def refresh_rollup_per_load(spark: SparkSession, elements: DataFrame, loads: Dat
     names the loads applied; a rerun without new loads changes nothing.
     """
     table, write = f"{state_dir}/table", new_write()
-    sizes = elements.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
-    accepted = ingest.load_status(elements, loads).where("accepted").join(sizes, "load_id")
+    accepted = ingest.load_status(elements, loads).where("accepted")
     pending = plan_loads(accepted, table, f"{state_dir}/ledger", write)
     if not pending.isEmpty():
         partials = bucket_partials(ingest.to_readings(elements.join(pending, "load_id", "left_semi"), loads)).persist()

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from loopline.functions.timeutil import MICROS_PER_DAY, day_start, duration_micros, instant_micros, utc_day
 from loopline.schema import CHUNK_COLUMN, MAX_DETECTOR_ID_CHARS, READING_COLUMNS
-from loopline.sources.table_versions import Part, commit, current_parts, new_write, read_parts, store_rows
+from loopline.sources.table_versions import (Part, commit, commit_in_turn, current_parts, new_write, read_parts, store_rows,
+                                              store_writes)
 
 READINGS = "readings"
 STORED_SCHEMA = ("time timestamp, detector_id string, nVehContrib int, flow double, occupancy double, "
@@ -49,10 +50,10 @@ def checked(df: DataFrame) -> DataFrame:
     return df.withColumn("detector_id", F.coalesce(guard.cast("string"), F.col("detector_id")))
 
 
-def _layout(df: DataFrame) -> DataFrame:
+def _layout(df: DataFrame, *first: str) -> DataFrame:
     # Range partitioning on (day, detector, time desc) splits a busy day or a
     # busy detector over many tasks; each task then sorts its contiguous range.
-    order = [F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
+    order = [*map(F.col, first), F.col(CHUNK_COLUMN).asc(), F.col("detector_id").asc(), F.col("time").desc()]
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -78,6 +79,18 @@ def write_readings(df: DataFrame, table: str, mode: str = "append", write: str |
     return sum(p.rows for p in new)
 
 
+def write_in_turn(df: DataFrame, table: str, writes: list[str], before_commit: Callable[[], None] = lambda: None) -> None:
+    """Add the readings of many writes, named in the column write; each shows as a whole, in the order of ``writes``.
+
+    One job stores all of them, so a small write costs no job of its own.
+    """
+    rows = with_chunk(checked(df.select(*READING_COLUMNS, "load_id", "write")))
+    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    stored = store_writes(_layout(rows, "write"), table, READINGS, writes, **APPENDED)
+    before_commit()
+    commit_in_turn(df.sparkSession, table, stored)
+
+
 def revise_days(spark: SparkSession, table: str, days: set[str], revise: Callable[[DataFrame], DataFrame],
                 write: str, before_commit: Callable[[], None] = lambda: None) -> None:
     """Replace the stored rows of some days by ``revise(rows)``, which must stay within these days.

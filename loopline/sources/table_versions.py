@@ -17,7 +17,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +74,27 @@ def commit(spark: SparkSession, table: str, write: str, change: Callable[[list[P
         changed = change(parts)
         if changed is None:
             return False
-        text = json.dumps({"write": write, "parts": [asdict(p) for p in changed]})
-        if publish_text(spark, _version_file(table, number + 1), text):
+        if _publish(spark, table, number + 1, write, changed):
             return True
 
 
+def _publish(spark: SparkSession, table: str, number: int, write: str, parts: Iterable[Part]) -> bool:
+    return publish_text(spark, _version_file(table, number), json.dumps({"write": write, "parts": [vars(p) for p in parts]}))
+
+
+def commit_in_turn(spark: SparkSession, table: str, stored: dict[str, list[Part]]) -> None:
+    """Publish one version for each write, which adds the write's parts to the table."""
+    newest = None
+    for write, new in stored.items():
+        while True:
+            # After its own version a writer knows the newest one, until another writer publishes the next.
+            number, parts = newest or current_parts(spark, table)
+            newest = number + 1, [*parts, *new]
+            if _publish(spark, table, *newest[:1], write, newest[1]):
+                break
+            newest = None
+
+
 def committed_writes(spark: SparkSession, table: str) -> DataFrame:
     """Names of all writes that ever made a version, in the column write."""
     if not file_names(spark, f"{table}/versions"):
@@ -96,6 +112,20 @@ def store_rows(rows: DataFrame, table: str, kind: str, write: str, **options: st
     return [Part(kind, day, write, n) for day, n in sorted(map(tuple, counts))]
 
 
+def store_writes(rows: DataFrame, table: str, kind: str, writes: list[str], **options: str) -> dict[str, list[Part]]:
+    """Like ``store_rows`` for many writes in one job: rows also have the column write, one of ``writes``."""
+    spark, path = rows.sparkSession, f"{table}/{kind}"
+    # Of the folder that all writes share, only the folders written here are touched.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options) \
+        .partitionBy("write", CHUNK_COLUMN).parquet(path)
+    stored = {write: [] for write in writes}
+    counts = spark.read.schema(f"write string, {CHUNK_COLUMN} date").option("basePath", path) \
+        .parquet(*[f"{path}/write={w}" for w in writes]).groupBy("write", F.col(CHUNK_COLUMN).cast("string")).count()
+    for write, day, n in sorted(map(tuple, counts.collect())):
+        stored[write].append(Part(kind, day, write, n))
+    return stored
+
+
 def read_parts(spark: SparkSession, table: str, parts: list[Part], schema: str) -> DataFrame:
     """The rows of parts of one kind: the columns of ``schema``, write and chunk_date."""
     full = f"{schema}, write string, {CHUNK_COLUMN} date"

@@ -147,6 +147,33 @@ def test_ingest_restart_after_stop(spark, raw, tmp_path, stop_at):
     assert loading.stored_readings(spark, table).count() == 5
 
 
+def test_loads_land_one_by_one_from_one_job(spark, raw, tmp_path, monkeypatch):
+    elements, loads = raw
+    table, state = str(tmp_path / "t"), str(tmp_path / "s")
+    RT.write_readings(spark.createDataFrame(daily_rows(1), READINGS_SCHEMA), table)
+    publish, seen, stored = table_versions.publish_text, [], []
+    store = RT.store_writes
+    monkeypatch.setattr(RT, "store_writes", lambda *a, **k: stored.append(1) or store(*a, **k))
+
+    def stop_at_third(spark, path, text):
+        seen.append(sorted({r.load_id for r in RT.stored_rows(spark, table).collect() if r.load_id}))
+        if len(seen) == 2:  # another writer comes in between
+            RT.write_readings(spark.createDataFrame(daily_rows(1), READINGS_SCHEMA), table)
+        if len(seen) == 5:
+            raise loading.IngestStopped
+        return publish(spark, path, text)
+    monkeypatch.setattr(table_versions, "publish_text", stop_at_third)
+    with pytest.raises(loading.IngestStopped):
+        loading.ingest_loads(spark, elements, loads, table, state, one_by_one=True)
+    # Received: 10 and 14, then 11.  The third try belongs to the other writer, the fourth repeats the second.
+    assert seen == [[], [10], [10], [10], [10, 14]] and stored == [1]
+    monkeypatch.setattr(table_versions, "publish_text", publish)
+    rest = loading.ingest_loads(spark, elements, loads, table, state, one_by_one=True)
+    assert [tuple(r) for r in rest.collect()] == [(11, 2)]
+    assert loading.ingest_loads(spark, elements, loads, table, state).count() == 0
+    assert RT.read_readings(spark, table).count() == 5 + 2 * 3
+
+
 def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
     from loopline.operators import ingest, rollup
     from loopline.plans import refresh
