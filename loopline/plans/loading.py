@@ -22,7 +22,7 @@ from loopline.operators.quality import best_per_time, with_broken_rules
 from loopline.plans.refresh import refresh_rollup_per_load
 from loopline.session import fresh_path
 from loopline.sources import readings_table, tables
-from loopline.sources.load_ledger import load_write, plan_loads
+from loopline.sources.load_ledger import landed_loads, load_write, plan_loads
 from loopline.sources.table_versions import new_write
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,8 @@ def ingest_loads(spark: SparkSession, elements: DataFrame, loads: DataFrame, tab
     step = on_step or (lambda name: None)
     write = write or new_write()
     ledger = f"{state_dir}/ledger"
+    # Landed loads are not checked again.
+    elements = elements.join(landed_loads(spark, table, ledger).select("load_id"), "load_id", "left_anti")
     statuses = ingest.load_status(elements, loads).persist()
     try:
         rejected = ingest.rejected_loads(statuses)

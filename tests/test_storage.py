@@ -174,6 +174,17 @@ def test_loads_land_one_by_one_from_one_job(spark, raw, tmp_path, monkeypatch):
     assert RT.read_readings(spark, table).count() == 5 + 2 * 3
 
 
+def test_landed_loads_are_not_checked_again(spark, raw, tmp_path, monkeypatch):
+    elements, loads = raw
+    table, state = str(tmp_path / "t"), str(tmp_path / "s")
+    loading.ingest_loads(spark, elements, loads, table, state)
+    check, checked = loading.ingest.load_status, []
+    monkeypatch.setattr(loading.ingest, "load_status", lambda e, l: checked.extend(
+        r.load_id for r in e.select("load_id").distinct().collect()) or check(e, l))
+    loading.ingest_loads(spark, elements, loads, table, state)
+    assert sorted(checked) == [12, 13]
+
+
 def test_rollup_refresh_matches_batch_rollup(spark, raw, tmp_path):
     from loopline.operators import ingest, rollup
     from loopline.plans import refresh
