@@ -56,8 +56,8 @@ def _current(rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
     return rows() if callable(rows) else rows
 
 
-def _require_registered(batch: DataFrame, arrivals: DataFrame) -> None:
-    files = batch.select(F.col("file").alias("file_name")).distinct()
+def _require_registered(parsed: DataFrame, arrivals: DataFrame) -> None:
+    files = parsed.where("complete is not null").select(F.col("file").alias("file_name"))
     unknown = files.join(arrivals, "file_name", "left_anti").limit(5).collect()
     if unknown:
         raise LookupError(f"files without a load id, such as {[r.file_name for r in unknown]}; "
@@ -82,9 +82,9 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, arrivals: DataFram
         if on_batch is not None:
             on_batch(batch_id)
         known = _current(arrivals)
-        _require_registered(batch, known)
         parsed = parsed_files(batch).persist()
         try:
+            _require_registered(parsed, known)
             cut_short = _loads_of(parsed.where("not complete").select("file"), known)
             if not cut_short.isEmpty():
                 (cut_short.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
