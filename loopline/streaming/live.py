@@ -69,6 +69,16 @@ def _keep_state(rows: DataFrame, state_dir: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{state_dir}/state-{batch_id % 2}")
 
 
+def _stored_once(rows: DataFrame, path: str) -> DataFrame:
+    """Write a micro-batch's result in place of the previous one, and read it back for all that is made from it.
+
+    A cached result would keep every shuffle partition, however small, and each
+    would become a file in every output.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _emit(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's final rows to an output; a replay replaces them."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -143,11 +153,11 @@ def five_minute_rollup_stream(readings: DataFrame, state_dir: str, checkpoint: s
         _emit(rows.where("_late").select("load_id", F.timestamp_micros("_wm").alias("watermark"), *READING_COLUMNS),
               f"{state_dir}/late", batch_id)
         open_before = _state(spark, state_dir, batch_id - 1, PARTIALS_SCHEMA)
-        merged = merge_partials(bucket_partials(rows.where("not _late").drop("bucket"), width).unionByName(open_before)).persist()
+        merged = _stored_once(merge_partials(bucket_partials(rows.where("not _late").drop("bucket"), width)
+                                             .unionByName(open_before)), f"{state_dir}/merged")
         closed = F.lit(False) if newest_us is None else end <= F.lit(newest_us - delay_us)
         _emit(finished(merged.where(closed)).drop("readings", "flows"), f"{state_dir}/closed", batch_id)
         _keep_state(merged.where(~closed), state_dir, batch_id)
-        merged.unpersist()
         _mark(spark, state_dir, batch_id, newest_us)
 
     return _start(readings, write, checkpoint, available_now)

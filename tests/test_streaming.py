@@ -161,3 +161,16 @@ def test_backlog_needs_few_micro_batches(spark, tmp_path):
     assert size == 9 and -(-100 // size) <= 12
     assert ingest_stream.catch_up_size(spark, str(tmp_path), least=50) == 50
     assert ingest_stream.catch_up_size(spark, str(tmp_path / "nothing yet")) == 8
+
+
+def part_files(folder: str) -> int:
+    return sum(f.endswith(".parquet") for f in os.listdir(folder))
+
+
+def test_a_small_micro_batch_of_the_rollup_leaves_one_file_each(spark, tmp_path):
+    src = arrivals(spark, str(tmp_path), LOADS)
+    state = str(tmp_path / "state")
+    live.five_minute_rollup_stream(live.arriving_readings(spark, src, 3), state, str(tmp_path / "ckpt")).awaitTermination()
+    assert live.closed_buckets(spark, state).count() > 1
+    assert part_files(f"{state}/closed/batch_id=0") == 1
+    assert part_files(f"{state}/state-0") == 1
