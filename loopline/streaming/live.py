@@ -219,14 +219,15 @@ def gap_alert_stream(readings: DataFrame, state_dir: str, checkpoint: str,
         rows, newest_us = _with_watermarks(batch, _last_mark(spark, state_dir, batch_id)[1], delay_us)
         wm_after = None if newest_us is None else newest_us - delay_us
         kept = (rows.where(F.col("_wm").isNull() | (F.unix_micros("time") > F.col("_wm")))
-                .select("detector_id", "time").distinct()
-                .withColumn("last", F.lit(False)))
+                .select("detector_id", "time", F.lit(False).alias("last")))
         pool = _state(spark, state_dir, batch_id - 1, TIMES_SCHEMA).unionByName(kept)
         pool = pool.groupBy("detector_id", "time").agg(F.max("last").alias("last"))
         final = F.lit(False) if wm_after is None else (F.unix_micros("time") <= F.lit(wm_after))
-        chain = pool.withColumn("final", F.col("last") | final)
+        # Final times come before all others, so a final time follows a final one.
         w = Window.partitionBy("detector_id").orderBy("time")
-        closed = chain.where("final").withColumn("prev_time", F.lag("time").over(w))
+        chain = _stored_once(pool.withColumn("final", F.col("last") | final).withColumn("prev_time", F.lag("time").over(w)),
+                             f"{state_dir}/times")
+        closed = chain.where("final")
         new_alerts = (closed.where(~F.col("last") & F.col("prev_time").isNotNull())
                       .select("detector_id", "prev_time", F.col("time").alias("curr_time"),
                               ((F.unix_micros("time") - F.unix_micros("prev_time")) / F.lit(1e6))
