@@ -38,21 +38,30 @@ from loopline.llm.byte_bpe import SPLIT_PATTERN
 IDS_PER_FRAME = 1 << 18
 # Compressed size at which a file is closed.
 FILE_BYTES = 32 << 20
-# A worker forgets its known words beyond this many.
-KEPT_WORDS = 1_200_000
+# A worker keeps this many of the words it met last, and up to as many of those before them.
+KEPT_WORDS = 300_000
+# Longer words hardly ever come again.
+KEPT_WORD_CHARS = 40
+# Ids are handed on in groups of about this many bytes.
+READ_BYTES = 4 << 20
 
 # Numbers of the seekable zstandard format.
 SKIPPABLE_INDEX, SKIPPABLE_SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
-# Byte-level BPE never joins what lies on two sides of these places: a single space before a
-# visible character, and a letter or digit before common punctuation.
-_BORDER = re.compile(r"(?= [!-~\w])|(?<=[^\W_])(?=[,.\n])")
+# Parts of a text that byte-level BPE never joins: letters and digits with a space before them, if
+# anything but plain ASCII doesn't follow; else all up to a single space before a visible character,
+# or to common punctuation after a letter or digit.
+_WORD = re.compile(r" ?[^\W_]++(?![^\x00-\x7F])|(?s:.+?)(?= [!-~\w]|(?<=[^\W_])[,.\n]|\Z)")
 _PIECE = regex.compile(SPLIT_PATTERN)
 
 
 class WordIds(dict):
-    """Words and their ids as little-endian 32-bit numbers; a distinct word is encoded once."""
+    """Words and their ids as little-endian 32-bit numbers.
+
+    Words that were met lately stay known, so frequent ones are encoded once and
+    rare ones don't pile up.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
@@ -61,17 +70,28 @@ class WordIds(dict):
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in visible]
         self.characters = dict(zip(visible, visible)) | {b: 256 + i for i, b in enumerate(hidden)}
+        self.space = " ".translate(self.characters)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        pieces = [p.encode().decode("latin-1").translate(self.characters) for p in _PIECE.findall(word)]
-        ids = self[word] = array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isascii() and word[1:].isalpha() and word[0] == " ":
+                pieces = [self.space + word[1:]]
+            else:
+                pieces = [p.encode().decode("latin-1").translate(self.characters) for p in _PIECE.findall(word)]
+            ids = array("I", [t.id for p in pieces for t in self.model.tokenize(p)]).tobytes()
+            if len(word) > KEPT_WORD_CHARS:
+                return ids
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text; strings of special tokens count as ordinary text."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, _BORDER.split(text)))
+        return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +136,7 @@ class TokenFileBuilder:
             stream.write_batch(index)
         self._append(_skippable(SKIPPABLE_INDEX, self.compressor.compress(sink.getvalue())), 0, bytes(4))
         footer = struct.pack("<IBI", len(self.table), HAS_CHECKSUMS, SEEKABLE)
-        return (b"".join(self.frames) + _skippable(SKIPPABLE_SEEK_TABLE, b"".join(self.table) + footer))[:-4]
+        return b"".join([*self.frames, _skippable(SKIPPABLE_SEEK_TABLE, b"".join(self.table) + footer)[:-4]])
 
 
 class TokenFile:
@@ -198,7 +218,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list | None = None
                 file = TokenFile(pa.BufferReader(content.as_buffer()))
                 offsets = np.cumsum(file.n_tokens) - file.n_tokens
                 at = [i for i, d in enumerate(file.doc_ids.to_pylist()) if wanted is None or d in wanted]
-                for some in np.split(np.array(at, int), np.flatnonzero(np.diff(offsets[at] * 4 // FILE_BYTES)) + 1):
+                for some in np.split(np.array(at, int), np.flatnonzero(np.diff(offsets[at] * 4 // READ_BYTES)) + 1):
                     yield pa.record_batch({
                         "file": pa.array([name] * len(some), pa.string()),
                         "doc_id": file.doc_ids.take(pa.array(some)).combine_chunks(), "offset": pa.array(offsets[some]),

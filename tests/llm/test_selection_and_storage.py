@@ -119,6 +119,36 @@ def test_token_files_round_trip(spark, texts, scratch, monkeypatch):
     assert token_files.read_token_files(spark, scratch + "/none").count() == 0
 
 
+def test_frequent_words_stay_known_while_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 50)
+    words = token_files.WordIds(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
+    asked, model = [], words.model
+
+    class Asked:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return model.tokenize(piece)
+
+    words.model = Asked()
+    for i in range(500):
+        words.encode(f"{i} the end {'x' * 1000}")
+        assert len(words) + len(words.older) <= 100
+    assert asked.count("\u0120the") == asked.count("\u0120end") == 1
+    assert max(map(len, words)) < 1000
+
+
+def test_words_join_to_the_ids_of_the_whole_text():
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    peer, words = Tokenizer.from_file(name), token_files.WordIds(Path(name).read_text(encoding="utf-8"))
+    peer.encode_special_tokens = True
+    # Texts made up for the test, of parts that meet at awkward places.
+    parts = [*"ab1_ ,.\n\t's\u00e9\u0301\u2014\u3000\u00a0\x1c\x85\u4e2d\u00b2", "  ", "the", "'ll", " 's", "</s>", "\r\n"]
+    draw = random.Random(5)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == peer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_only_requested_frames_are_read_and_checked(monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FRAME", 10)
     builder = token_files.TokenFileBuilder(pa.int64())
