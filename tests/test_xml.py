@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from loopline.operators import ingest
 from loopline.plans.loading import stored_readings
+from loopline.sources import xml_intervals
 from loopline.sources.xml_intervals import read_interval_elements
 from loopline.streaming.ingest_stream import start_ingest_stream
 
@@ -93,3 +95,15 @@ def test_stream_lands_complete_files_only(spark, tmp_path):
     start_ingest_stream(spark, source, names, loads, f"{tmp_path}/table", state, f"{tmp_path}/ckpt").awaitTermination()
     assert [r.detector_id for r in stored_readings(spark, f"{tmp_path}/table").collect()] == ["a"]
     assert [tuple(r) for r in spark.read.parquet(f"{state}/incomplete").collect()] == [("cut.xml", 2)]
+
+
+def test_tasks_are_sized_by_text(spark, tmp_path, monkeypatch):
+    # Made-up files for the test: repetitive text, which shrinks to almost nothing when shuffled.
+    for i in range(60):
+        write(f"{tmp_path}/{i}.xml", "<detector>" + '<interval begin="0.00" id="same"/>' * 20 + "</detector>")
+    total = sum(p.stat().st_size for p in tmp_path.glob("*.xml"))
+    monkeypatch.setattr(xml_intervals, "TASK_BYTES", total // 40)
+    rows = read_interval_elements(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 60 * 20 and len({(r.file_path, r.seq) for r in rows}) == 60 * 20
+    per_task = Counter(r.task for r in rows)
+    assert len(per_task) > 16 and max(per_task.values()) <= 8 * 20
