@@ -34,16 +34,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loopline.llm.byte_bpe import SPLIT_PATTERN
+from loopline.session import arrow_batches
 
 IDS_PER_FRAME = 1 << 18
 # Compressed size at which a file is closed.
 FILE_BYTES = 32 << 20
 # A worker keeps this many of the words it met last, and up to as many of those before them.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 # Longer words hardly ever come again.
 KEPT_WORD_CHARS = 40
 # Ids are handed on in groups of about this many bytes.
 READ_BYTES = 4 << 20
+# Texts reach a worker in batches of about this size.
+TEXT_BATCH = "4m"
 
 # Numbers of the seekable zstandard format.
 SKIPPABLE_INDEX, SKIPPABLE_SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -199,8 +202,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     bodies = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(pack, "body binary")
     # One record is one file.  The text writer passes bytes on as they are and ends each
     # record with a separator: here the number that ends a seekable file.
-    bodies.select(F.col("body").cast("string")).write.option("maxRecordsPerFile", 1) \
-        .option("encoding", "ISO-8859-1").option("lineSep", struct.pack("<I", SEEKABLE).decode("latin-1")).text(path)
+    with arrow_batches(docs.sparkSession, TEXT_BATCH):
+        bodies.select(F.col("body").cast("string")).write.option("maxRecordsPerFile", 1) \
+            .option("encoding", "ISO-8859-1").option("lineSep", struct.pack("<I", SEEKABLE).decode("latin-1")).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: list | None = None) -> DataFrame:

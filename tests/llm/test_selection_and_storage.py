@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -119,6 +120,27 @@ def test_token_files_round_trip(spark, texts, scratch, monkeypatch):
     assert token_files.read_token_files(spark, scratch + "/none").count() == 0
 
 
+def test_texts_reach_workers_in_small_batches(spark, scratch, monkeypatch):
+    def sizes(batches):
+        for b in batches:
+            yield pa.record_batch({"size": pa.array([b.nbytes])})
+
+    texts, seen, write = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "repeat('ab ', 1000) AS text"), [], DataFrameWriter.text
+
+    def text(writer, *args, **options):
+        seen.extend(r["size"] for r in texts.mapInArrow(sizes, "size long").collect())
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(token_files, "TEXT_BATCH", "100k", raising=False)
+    monkeypatch.setattr(DataFrameWriter, "text", text)
+    name, setting = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    token_files.write_token_files(texts, scratch + "/batches", name)
+    assert len(seen) >= 5 and max(seen) < 150_000
+    assert spark.conf.get(setting, None) == before
+    assert token_files.read_token_files(spark, scratch + "/batches").count() == 200
+
+
 def test_frequent_words_stay_known_while_rare_ones_are_forgotten(monkeypatch):
     monkeypatch.setattr(token_files, "KEPT_WORDS", 50)
     words = token_files.WordIds(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8"))
